@@ -70,8 +70,16 @@ def select_partitioned(lines: DataFrame, entity: str) -> DataFrame:
     )
 
 
-def _strip_scheme(text: Column) -> Column:
-    return F.regexp_replace(text, r"^[a-zA-Z][a-zA-Z0-9+.-]*:/*", "/")
+_SCHEME = r"^[a-zA-Z][a-zA-Z0-9+.-]*:/*"
+
+
+def strip_scheme(uri: Column) -> Column:
+    """A file URI as a plain absolute path (``file:///a/b`` -> ``/a/b``)."""
+    return F.regexp_replace(uri, _SCHEME, "/")
+
+
+def strip_scheme_text(uri: str) -> str:
+    return re.sub(_SCHEME, "/", uri)
 
 
 def _qualified(spark: SparkSession, path: str) -> str:
@@ -110,8 +118,8 @@ def read_snapshot_lines(
         raw = spark.read.option("recursiveFileLookup", "true").text(glob)
     else:
         raw = reader.text(target)
-    prefix = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:/*", "/", base) + "/"
-    rel = F.substring(_strip_scheme(F.col("_metadata.file_path")), len(prefix) + 1, 1 << 20)
+    prefix = strip_scheme_text(base) + "/"
+    rel = F.substring(strip_scheme(F.col("_metadata.file_path")), len(prefix) + 1, 1 << 20)
     lines = raw.select(
         rel.alias("path"),
         F.col("value").alias("line"),
@@ -135,7 +143,7 @@ def list_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
     number of files rather than their size.
     """
     base = _qualified(spark, root).rstrip("/")
-    prefix = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:/*", "/", base) + "/"
+    prefix = strip_scheme_text(base) + "/"
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
@@ -143,7 +151,7 @@ def list_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
         .select("path", "length", "modificationTime")
     )
     return files.select(
-        F.substring(_strip_scheme(F.col("path")), len(prefix) + 1, 1 << 20).alias("path"),
+        F.substring(strip_scheme(F.col("path")), len(prefix) + 1, 1 << 20).alias("path"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
     )
