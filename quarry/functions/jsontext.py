@@ -106,7 +106,7 @@ def well_formed_object(line: Column) -> Column:
 
 def variant_value(line: Column, field: str) -> Column:
     """One top-level value of the line as a variant (used on rare rows only)."""
-    return F.variant_get(F.parse_json(line), _field_path(field), "variant")
+    return F.variant_get(F.try_parse_json(line), _field_path(field), "variant")
 
 
 def coerce(raw: Column, typ: str, line: Column, field: str) -> Column:
@@ -132,9 +132,12 @@ def coerce(raw: Column, typ: str, line: Column, field: str) -> Column:
         as_decimal = raw.try_cast("decimal(38,9)")
         whole = as_decimal == F.floor(as_decimal)
         number_token = ~F.schema_of_variant(variant_value(line, field)).startswith("STRING")
-        return (
-            F.when(raw.rlike(INTEGER_TEXT), raw.try_cast("bigint"))
-            .when(raw.rlike(JSON_NUMBER) & whole & number_token, as_decimal.try_cast("bigint"))
+        # Nested CASEs keep the second parse off every row whose text settles it.
+        return F.when(raw.isNull(), F.lit(None).cast("bigint")).when(
+            raw.rlike(INTEGER_TEXT), raw.try_cast("bigint")
+        ).when(
+            raw.rlike(JSON_NUMBER),
+            F.when(F.coalesce(whole, F.lit(False)), F.when(number_token, as_decimal.try_cast("bigint"))),
         )
     raise ValueError(f"unknown spec type {typ!r}")
 

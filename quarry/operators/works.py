@@ -151,14 +151,15 @@ def work_title_abstracts(works: DataFrame) -> DataFrame:
     return with_rebuilt_abstract(base, "__index", "abstract").select("work_id", "doi", "title", "abstract")
 
 
-_AUTHOR_COLUMNS = [
-    F.col("elem.author_position").alias("author_position"),
-    F.col("elem.raw_author_name").alias("raw_author_name"),
-    F.col("elem.author.id").alias("author_id"),
-    F.col("elem.author.display_name").alias("author_display_name"),
-    F.col("elem.author.orcid").alias("orcid"),
-    F.col("elem.is_corresponding").alias("is_corresponding"),
-]
+def _author_columns() -> list[Column]:
+    return [
+        F.col("elem.author_position").alias("author_position"),
+        F.col("elem.raw_author_name").alias("raw_author_name"),
+        F.col("elem.author.id").alias("author_id"),
+        F.col("elem.author.display_name").alias("author_display_name"),
+        F.col("elem.author.orcid").alias("orcid"),
+        F.col("elem.is_corresponding").alias("is_corresponding"),
+    ]
 
 
 def work_author_affiliations(works: DataFrame, *, keep_empty: bool = True) -> DataFrame:
@@ -168,7 +169,7 @@ def work_author_affiliations(works: DataFrame, *, keep_empty: bool = True) -> Da
     authors = _exploded(works.withColumnRenamed("id", "work_id"), carry, "authorships", AUTHORSHIPS, keep_empty)
     per_inst = authors.select(
         *carry,
-        *_AUTHOR_COLUMNS,
+        *_author_columns(),
         F.array_join(F.col("elem.countries"), ", ").alias("countries"),
         F.array_join(F.col("elem.raw_affiliation_strings"), " | ").alias("raw_affiliation_strings"),
         F.explode_outer(F.col("elem.institutions")).alias("inst"),
@@ -200,7 +201,7 @@ def work_author_first_institution(works: DataFrame) -> DataFrame:
     first = F.get(F.col("elem.institutions"), 0)
     return authors.select(
         *carry,
-        *_AUTHOR_COLUMNS,
+        *_author_columns(),
         F.to_json(F.col("elem.countries")).alias("countries"),
         first["id"].alias("first_institution_id"),
         first["display_name"].alias("first_institution_display_name"),
