@@ -107,6 +107,21 @@ def decode_records(
     )
 
 
+def spread_small_input(lines: DataFrame, *by: str) -> DataFrame:
+    """Spread an input with fewer splits than task slots over all of them.
+
+    A snapshot of many files already has at least one task per file and is
+    returned unchanged, so large inputs never pay a shuffle; a handful of
+    large splits (a lines table of one row group, a few big files) is
+    repartitioned so every core decodes.  ``by`` hashes rows by those columns
+    (keeping each file's lines together), otherwise rows are dealt round-robin.
+    """
+    slots = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= slots:
+        return lines
+    return lines.repartition(slots, *by) if by else lines.repartition(slots)
+
+
 def conform(df: DataFrame, spec: Spec, *, keep: Sequence[str] = ()) -> DataFrame:
     """Give an existing table the spec's columns and types, in spec order.
 

@@ -50,7 +50,7 @@ def ingest_table(
     so only they must convert.  ``single_file`` writes one part file.
     """
     catalog.validate(spec)
-    typed = I.decode_records(I.limit_records(lines, limit), spec)
+    typed = I.decode_records(I.spread_small_input(I.limit_records(lines, limit)), spec)
     if single_file:
         typed = typed.coalesce(1)
     return write_parquet(typed, output, max_records_per_file=max_records_per_file)
@@ -74,7 +74,7 @@ def ingest_partitioned(
     """
     catalog.validate(spec)
     chosen = I.limit_per_partition(lines, limit_per_partition, partition_col=PARTITION_COL)
-    typed = I.decode_records(chosen, spec, keep=[PARTITION_COL])
+    typed = I.decode_records(I.spread_small_input(chosen, "path"), spec, keep=[PARTITION_COL])
     ordered = typed.select(*spec.names, PARTITION_COL)
     return write_parquet(
         ordered, output, partition_by=[PARTITION_COL], dynamic_overwrite=not replace_all
