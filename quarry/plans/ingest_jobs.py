@@ -422,3 +422,56 @@ def scan_works_columns(
     if unknown:
         raise ValueError(f"unknown works column(s): {', '.join(unknown)}")
     return works.select(*columns)
+
+
+def latest_versions(table: DataFrame, snapshot: DataFrame, spec: Spec) -> DataFrame:
+    """One current row per work id from an ingested table and a newly ingested snapshot.
+
+    The winner has the latest ``updated_date`` instant (a bare date is
+    midnight; NULL or unreadable text is older than any date).  On equal
+    instants a snapshot row beats a table row, then the greater partition,
+    path and line number win.  ``snapshot`` carries ``snapshot_partition``,
+    ``path`` and ``line_no``.  The choice is a ``max_by`` aggregate per id, so
+    repeated ids are reduced map-side before the shuffle on ``id``.
+    """
+    cols = spec.names
+    from_table = I.conform(table, spec).select(
+        *cols,
+        F.lit("table").alias("origin"),
+        F.lit(None).cast("string").alias("__part"),
+        F.lit(None).cast("string").alias("__path"),
+        F.lit(None).cast("bigint").alias("__line"),
+    )
+    from_snapshot = snapshot.select(
+        *cols,
+        F.lit("snapshot").alias("origin"),
+        F.col(PARTITION_COL).alias("__part"),
+        F.col("path").alias("__path"),
+        F.col("line_no").alias("__line"),
+    )
+    both = from_table.unionByName(from_snapshot)
+    instant = F.col("updated_date").try_cast("timestamp_ntz")
+    rank = F.struct(
+        instant.alias("t"),
+        (F.col("origin") == "snapshot").cast("int").alias("o"),
+        F.col("__part").alias("p"),
+        F.col("__path").alias("f"),
+        F.col("__line").alias("l"),
+    )
+    best = both.groupBy("id").agg(F.max_by(F.struct(*cols, "origin"), rank).alias("w"))
+    return best.select(*[F.col(f"w.{c}").alias(c) for c in cols], F.col("w.origin").alias("origin"))
+
+
+def latest_work_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the new works snapshot into the works table, one current row per id.
+
+    The merged table (the spec's columns plus ``origin``) is written to a new
+    folder and returned as scalar columns, ``json_fields`` and ``origin``.
+    """
+    spec = T.spec(spark, data_dir, "WORKS_SCHEMA")
+    lines = _works_lines(spark, data_dir).withColumn(PARTITION_COL, S.partition_segment(F.col("path")))
+    snapshot = I.decode_records(I.spread_small_input(lines), spec, keep=[PARTITION_COL, "path", "line_no"])
+    merged = latest_versions(T.works(spark, data_dir), snapshot, spec)
+    out = new_output_dir(spark, "works-latest")
+    write_parquet(merged, out)
+    return I.scalars_and_json_map(spark.read.parquet(out), spec, extra=["origin"])
