@@ -35,9 +35,9 @@ def derive_all(works: DataFrame, root: str) -> list[tuple[str, int]]:
     """Write the eight derived tables under ``root/<name>``; ``(name, rows)`` each.
 
     Each table is its own narrow job over the works scan, which reads only
-    the columns that table needs.
+    the columns that table needs; the eight jobs are submitted together.
     """
-    return [(name, derive_table(works, name, f"{root}/{name}").rows) for name in W.DERIVED_TABLES]
+    return IJ.run_concurrently(lambda name: (name, derive_table(works, name, f"{root}/{name}").rows), W.DERIVED_TABLES)
 
 
 def _written(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -16,6 +16,7 @@ shared folder and return the written table as it is read back.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,6 +36,17 @@ PARTITION_COL = "snapshot_partition"
 # ---------------------------------------------------------------- building blocks
 
 
+def run_concurrently(fn, items, max_jobs: int = 8) -> list:
+    """``[fn(item) for item in items]`` with the Spark jobs submitted from a few
+    threads, so independent small tables share the cluster instead of queueing.
+    Results keep the order of ``items``; the first failure is raised."""
+    items = list(items)
+    if len(items) <= 1:
+        return [fn(i) for i in items]
+    with ThreadPoolExecutor(max_workers=min(max_jobs, len(items))) as pool:
+        return list(pool.map(fn, items))
+
+
 def ingest_table(
     lines: DataFrame,
     spec: Spec,
@@ -330,11 +342,12 @@ def ingest_all_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     for s in specs.values():
         catalog.validate(s)
     root = new_output_dir(spark, "entities")
-    rows = []
-    for entity in entities:
+
+    def one(entity: str) -> tuple[str, int]:
         spec = specs[catalog.spec_name_for(entity)]
-        stats = ingest_table(entity_lines(spark, data_dir, entity), spec, f"{root}/{entity}")
-        rows.append((entity, stats.rows))
+        return entity, ingest_table(entity_lines(spark, data_dir, entity), spec, f"{root}/{entity}").rows
+
+    rows = run_concurrently(one, entities)
     schema = StructType([StructField("entity", StringType()), StructField("rows_written", LongType())])
     return spark.createDataFrame(rows, schema)
 
