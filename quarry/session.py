@@ -29,8 +29,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not base:
         base = tempfile.mkdtemp(prefix="quarry-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", base)
-        spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(base)
+        base = spark.sparkContext.getCheckpointDir() or base
     return base.rstrip("/")
 
 
