@@ -20,7 +20,7 @@ import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -75,10 +75,6 @@ class Spec:
         validate(self)
         return StructType([StructField(f, _SPARK_TYPES[t], True) for f, t in self.fields])
 
-    def raw_struct(self) -> StructType:
-        """Every field as text: the shape the decoder reads before coercion."""
-        return StructType([StructField(f, StringType(), True) for f, _ in self.fields])
-
     @classmethod
     def of(cls, name: str, fields: Mapping[str, str] | Iterable[tuple[str, str]]) -> "Spec":
         items = fields.items() if isinstance(fields, Mapping) else fields
@@ -124,7 +120,8 @@ def specs_from_table(specs: DataFrame, names: Iterable[str] | None = None) -> di
     is built.  Missing specs raise :class:`SpecError`.
     """
     wanted = list(names) if names is not None else None
-    rows = specs.select("spec_name", "position", "field", "type")
+    # A row repeated with the same spec and position is a copy, not a second field.
+    rows = specs.select("spec_name", "position", "field", "type").dropDuplicates(["spec_name", "position"])
     if wanted is not None:
         rows = rows.where(F.col("spec_name").isin(wanted))
     by_name: dict[str, list[tuple[int, str, str | None]]] = {}
@@ -190,7 +187,3 @@ def validate_spec_table(specs: DataFrame) -> DataFrame:
             F.when(F.col("bad_fields") > 0, F.col("first.problem")).alias("problem"),
         )
     )
-
-
-def spec_rows_window() -> Window:
-    return Window.partitionBy("spec_name").orderBy("position")

@@ -124,3 +124,14 @@ def test_works_ingest_round_trip(spark, small_dir):
     raw = IJ._works_lines(spark, small_dir)
     assert df.count() == raw.count()
     assert len(df.columns) == 33 and df.columns[-1] == "json_fields"
+
+
+def test_file_listing_and_inventory(spark, snapshot):
+    from quarry.operators import quality as Q
+
+    listed = S.list_snapshot_files(spark, snapshot)
+    inv = {r["path"]: (r["entity"], r["snapshot_partition"], r["read_single"], r["read_partitioned"]) for r in Q.file_inventory(listed).collect()}
+    assert inv["works/manifest"] == ("works", None, False, False)
+    assert inv["works/updated_date=2024-02-01/retry/part_r.gz"] == ("works", "updated_date=2024-02-01", True, False)
+    assert inv["works/updated_date=2024-01-01/part_0.gz"] == ("works", "updated_date=2024-01-01", True, True)
+    assert all(v > 0 for v in (r["size_bytes"] for r in listed.collect()))
