@@ -89,6 +89,13 @@ def _qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(hpath).toString()
 
 
+def _has_files(spark: SparkSession, glob: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(glob)
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hpath)
+    return bool(found) and len(found) > 0
+
+
 def read_snapshot_lines(
     spark: SparkSession,
     root: str,
@@ -102,8 +109,9 @@ def read_snapshot_lines(
     ``entity`` limits the read to one entity folder.  ``partitioned`` reads only
     files directly inside ``updated_date=*`` folders and adds
     ``snapshot_partition``; otherwise every ``*.gz`` at any depth is read.
-    Records keep their own ``updated_date``: the reader never turns folder
-    names into columns.  A folder with no ``*.gz`` file is an error.
+    A folder without partition folders is read as one partition named after
+    it.  Records keep their own ``updated_date``: the reader never turns
+    folder names into columns.  A folder with no ``*.gz`` file is an error.
 
     A gzip file is not splittable, so each file is read by one task in order;
     ``line_numbers`` numbers lines from that order with a window over the
@@ -113,11 +121,19 @@ def read_snapshot_lines(
     base = _qualified(spark, root).rstrip("/")
     target = f"{base}/{entity}" if entity else base
     reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.gz")
+    flat_partition = None
     if partitioned:
         glob = f"{target}/{PARTITION_PREFIX}*/*.gz" if entity else f"{target}/*/{PARTITION_PREFIX}*/*.gz"
-        raw = spark.read.option("recursiveFileLookup", "true").text(glob)
+        if _has_files(spark, glob):
+            raw = spark.read.option("recursiveFileLookup", "true").text(glob)
+        else:
+            # No partition folders: the folder itself is the one partition.
+            flat_partition = target.rsplit("/", 1)[-1]
+            raw = spark.read.option("pathGlobFilter", "*.gz").text(target)
     else:
         raw = reader.text(target)
+    if not raw.inputFiles():
+        raise FileNotFoundError(f"no *.gz files under {target}")
     prefix = strip_scheme_text(base) + "/"
     rel = F.substring(strip_scheme(F.col("_metadata.file_path")), len(prefix) + 1, 1 << 20)
     lines = raw.select(
@@ -126,7 +142,8 @@ def read_snapshot_lines(
         F.monotonically_increasing_id().alias("__order"),
     )
     if partitioned:
-        lines = lines.withColumn("snapshot_partition", partition_of_file(F.col("path")))
+        name = F.lit(flat_partition) if flat_partition else partition_of_file(F.col("path"))
+        lines = lines.withColumn("snapshot_partition", name)
     if line_numbers:
         w = Window.partitionBy("path").orderBy("__order")
         lines = lines.withColumn("line_no", F.row_number().over(w).cast("bigint"))

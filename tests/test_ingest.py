@@ -135,3 +135,13 @@ def test_file_listing_and_inventory(spark, snapshot):
     assert inv["works/updated_date=2024-02-01/retry/part_r.gz"] == ("works", "updated_date=2024-02-01", True, False)
     assert inv["works/updated_date=2024-01-01/part_0.gz"] == ("works", "updated_date=2024-01-01", True, True)
     assert all(v > 0 for v in (r["size_bytes"] for r in listed.collect()))
+
+
+def test_flat_folder_is_one_partition_and_empty_folder_fails(spark, tmp_path):
+    write_gz(str(tmp_path / "flat/works/a.gz"), [{"id": "W1"}])
+    lines = S.read_snapshot_lines(spark, str(tmp_path / "flat"), entity="works", partitioned=True)
+    assert [(r["path"], r["snapshot_partition"]) for r in lines.collect()] == [("works/a.gz", "works")]
+    (tmp_path / "empty/works").mkdir(parents=True)
+    (tmp_path / "empty/works/notes.txt").write_text("x\n")
+    with pytest.raises(Exception):
+        S.read_snapshot_lines(spark, str(tmp_path / "empty"), entity="works").collect()
