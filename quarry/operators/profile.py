@@ -91,17 +91,18 @@ def json_label(v: Column, depth: int = LABEL_DEPTH) -> Column:
     )
 
 
-def key_values(records: DataFrame, *, carry: tuple[str, ...] = ORDER) -> DataFrame:
-    """One row per record and top-level key: ``carry`` columns, ``line``, ``field`` and ``value`` (variant)."""
-    present = [c for c in carry if c in records.columns]
+def key_values(records: DataFrame, *, carry: tuple[str, ...] = ORDER, with_line: bool = False) -> DataFrame:
+    """One row per record and top-level key: ``carry`` columns, ``field`` and
+    ``value`` (variant), and the record's ``line`` when ``with_line``."""
+    present = [c for c in carry if c in records.columns] + (["line"] if with_line else [])
     return records.select(
-        *present, "line", F.explode(F.from_json(F.col("line"), "map<string,variant>")).alias("field", "value")
+        *present, F.explode(F.from_json(F.col("line"), "map<string,variant>")).alias("field", "value")
     )
 
 
-def labelled(records: DataFrame, *, carry: tuple[str, ...] = ORDER) -> DataFrame:
+def labelled(records: DataFrame, *, carry: tuple[str, ...] = ORDER, with_line: bool = False) -> DataFrame:
     """:func:`key_values` plus ``label`` and ``is_null``."""
-    kv = key_values(records, carry=carry)
+    kv = key_values(records, carry=carry, with_line=with_line)
     return kv.select(
         *[c for c in kv.columns if c != "value"],
         F.is_variant_null(F.col("value")).alias("is_null"),
@@ -145,18 +146,31 @@ def field_types(records: DataFrame, group: tuple[str, ...] = ("field",)) -> Data
 
 def field_profile(records: DataFrame, width: int = 120) -> DataFrame:
     """Per top-level key: records having it (null included), null count and the
-    first non-null value in read order, cut to ``width`` characters."""
-    rows = labelled(records)
-    order = F.struct(*[F.col(c) for c in ORDER if c in rows.columns])
+    first non-null value in read order, cut to ``width`` characters.
+
+    The aggregation carries only the read-order key of each field's first
+    non-null value; the few lines it names (one per field) are then fetched
+    with a join, so no record text travels through the shuffle.
+    """
+    rows = labelled(records, with_line=False)
+    order_cols = [c for c in ORDER if c in rows.columns]
     agg = rows.groupBy("field").agg(
         F.count(F.lit(1)).cast("bigint").alias("frequency"),
         F.count_if(F.col("is_null")).cast("bigint").alias("null_count"),
-        F.min_by(F.col("line"), F.when(~F.col("is_null"), order)).alias("__first_line"),
+        F.min(F.when(~F.col("is_null"), F.struct(*[F.col(c) for c in order_cols]))).alias("__first"),
+    )
+    firsts = agg.where(F.col("__first").isNotNull()).select(
+        F.col("field").alias("__field"), F.col("__first.path").alias("__path"), F.col("__first.line_no").alias("__line_no")
+    )
+    found = records.select("path", "line_no", "line").join(
+        firsts, (F.col("path") == F.col("__path")) & (F.col("line_no") == F.col("__line_no"))
     )
-    path = F.concat(F.lit("$['"), F.col("field"), F.lit("']"))
-    example = F.call_function("get_json_object", F.col("__first_line"), path)
-    return agg.select(
-        "field", "frequency", "null_count", truncate_example(example, width).alias("example")
+    json_path = F.concat(F.lit("$['"), F.col("__field"), F.lit("']"))
+    examples = found.select(
+        F.col("__field").alias("field"), F.call_function("get_json_object", F.col("line"), json_path).alias("example")
+    ).dropDuplicates(["field"])
+    return agg.join(examples, "field", "left").select(
+        "field", "frequency", "null_count", truncate_example(F.col("example"), width).alias("example")
     ).orderBy("field")
 
 

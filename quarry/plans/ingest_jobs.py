@@ -482,3 +482,15 @@ def latest_work_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_output_dir(spark, "works-latest")
     write_parquet(merged, out)
     return I.scalars_and_json_map(spark.read.parquet(out), spec, extra=["origin"])
+
+
+def ingest_works_single_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The works ingest written as one Parquet part file, for consumers that want
+    a single file; returns the rows as :func:`ingest_works` does plus the
+    number of part files written (always 1)."""
+    spec = T.spec(spark, data_dir, "WORKS_SCHEMA")
+    out = new_output_dir(spark, "works-single")
+    ingest_table(_works_lines(spark, data_dir), spec, out, single_file=True)
+    written = spark.read.parquet(out)
+    parts = len(written.inputFiles())
+    return I.scalars_and_json_map(written, spec).withColumn("part_files", F.lit(parts).cast("bigint"))
