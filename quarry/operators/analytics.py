@@ -210,23 +210,59 @@ def approx_distinct_authors_by_year(affiliations: DataFrame, lg_config_k: int =
     )
 
 
-def coauthor_pairs(works: DataFrame) -> DataFrame:
-    """Works shared by each unordered pair of distinct authors.
+# Members of one group joined as one block; larger groups are split into blocks.
+PAIR_BLOCK = 256
 
-    Distinct ``(work, author)`` rows are self-joined on the work: the output
-    is one row per co-author pair and work, which the pair count needs; the
-    equi-join lets adaptive execution split a work whose author list is huge.
+
+def pair_counts(members: DataFrame, group: str, member: str, *, block: int = PAIR_BLOCK) -> DataFrame:
+    """Groups shared by each unordered pair of distinct members: ``(a, b, groups)``.
+
+    ``members`` holds distinct ``(group, member)`` rows.  A group with ``n``
+    members is split into ``k = ceil(n / block)`` hash blocks and each block
+    pair becomes its own join key, every row being copied to the ``k`` keys
+    of its block.  So the pairs of a very large group are produced by many
+    tasks, each comparing at most ``2 * block`` rows with as many, instead of
+    one task comparing ``n`` rows with ``n``; groups up to ``block`` members
+    keep a single key.  Each pair is emitted once: under the key of exactly
+    its two members' blocks.
     """
+    sizes = members.groupBy(group).agg(F.count(F.lit(1)).alias("__n"))
+    blocks = F.greatest(F.ceil(F.col("__n") / F.lit(block)), F.lit(1)).cast("int")
+    keyed = (
+        members.join(sizes, group)
+        .withColumn("__k", blocks)
+        .withColumn("__b", F.pmod(F.xxhash64(F.col(member)), F.col("__k")).cast("int"))
+        .withColumn("__c", F.explode(F.sequence(F.lit(0), F.col("__k") - 1)))
+        .select(
+            group, member, "__b",
+            F.least("__b", "__c").alias("__p"),
+            F.greatest("__b", "__c").alias("__q"),
+        )
+    )
+    a, b = keyed.alias("a"), keyed.alias("b")
+    on = (
+        (F.col(f"a.{group}") == F.col(f"b.{group}"))
+        & (F.col("a.__p") == F.col("b.__p"))
+        & (F.col("a.__q") == F.col("b.__q"))
+        & (F.col(f"a.{member}") < F.col(f"b.{member}"))
+        & (F.least("a.__b", "b.__b") == F.col("a.__p"))
+        & (F.greatest("a.__b", "b.__b") == F.col("a.__q"))
+    )
+    return a.join(b, on).groupBy(F.col(f"a.{member}").alias("a"), F.col(f"b.{member}").alias("b")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("groups")
+    )
+
+
+def coauthor_pairs(works: DataFrame, *, block: int = PAIR_BLOCK) -> DataFrame:
+    """Works shared by each unordered pair of distinct authors (see :func:`pair_counts`)."""
     authors = (
         W._exploded(works.withColumnRenamed("id", "work_id"), ["work_id"], "authorships", W.AUTHORSHIPS, False)
         .select("work_id", F.col("elem.author.id").alias("author_id"))
         .where(F.col("author_id").isNotNull())
         .distinct()
     )
-    a, b = authors.alias("a"), authors.alias("b")
-    pairs = a.join(b, (F.col("a.work_id") == F.col("b.work_id")) & (F.col("a.author_id") < F.col("b.author_id")))
-    return pairs.groupBy(F.col("a.author_id").alias("author_a"), F.col("b.author_id").alias("author_b")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("works")
+    return pair_counts(authors, "work_id", "author_id", block=block).select(
+        F.col("a").alias("author_a"), F.col("b").alias("author_b"), F.col("groups").alias("works")
     )
 
 
@@ -237,10 +273,8 @@ def country_collaboration_pairs(affiliations: DataFrame) -> DataFrame:
         .select("work_id", F.col("institution_country_code").alias("cc"))
         .distinct()
     )
-    a, b = countries.alias("a"), countries.alias("b")
-    pairs = a.join(b, (F.col("a.work_id") == F.col("b.work_id")) & (F.col("a.cc") < F.col("b.cc")))
-    return pairs.groupBy(F.col("a.cc").alias("country_a"), F.col("b.cc").alias("country_b")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("works")
+    return pair_counts(countries, "work_id", "cc").select(
+        F.col("a").alias("country_a"), F.col("b").alias("country_b"), F.col("groups").alias("works")
     )
 
 

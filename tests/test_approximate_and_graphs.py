@@ -112,3 +112,20 @@ def test_pagerank_matches_dense_solution(spark, small_dir):
     assert set(got) == set(ids)
     worst = max(abs(got[v] - r[idx[v]]) / r[idx[v]] for v in ids)
     assert worst <= 1e-4, worst
+
+
+def test_block_split_pairs_equal_plain_pairs(spark):
+    from quarry.operators.analytics import pair_counts
+
+    # Made-up groups: one large enough to be split into several blocks.
+    rows = [("g1", f"m{i:03d}") for i in range(40)] + [("g2", "m001"), ("g2", "m002"), ("g3", "m005")]
+    members = spark.createDataFrame(rows, "g string, m string")
+    split = {(r["a"], r["b"]): r["groups"] for r in pair_counts(members, "g", "m", block=7).collect()}
+    whole = {(r["a"], r["b"]): r["groups"] for r in pair_counts(members, "g", "m", block=1000).collect()}
+    want = Counter()
+    by_group = defaultdict(list)
+    for g, m in rows:
+        by_group[g].append(m)
+    for ms in by_group.values():
+        want.update(combinations(sorted(ms), 2))
+    assert split == whole == dict(want)
