@@ -1,7 +1,7 @@
 """Reference SQL for DuckDB, as independent statements of what some jobs return.
 
 Each constant computes, over tables registered as views under their names
-(``works``, ``work_lines``, ``schema_specs``, ``snapshot_files``), the same
+(``works``, the lines tables, ``schema_specs``, ``snapshot_files``, ``prior_outputs``), the same
 rows as the Spark job of the same purpose.  They serve as test oracles: the
 SQL reads nested values with DuckDB's own JSON functions, so agreement checks
 the Spark decoding as well as the aggregation.
@@ -196,6 +196,78 @@ SELECT regexp_extract(path, '^works/(updated_date=[^/]+)/[^/]+$', 1) AS snapshot
 FROM work_lines WHERE regexp_full_match(path, 'works/updated_date=[^/]+/[^/]+\\.gz') GROUP BY 1
 """
 
+INGEST_ALL_ENTITIES_SQL = """
+WITH lines AS (
+  SELECT 'works' AS entity, path FROM work_lines
+  UNION ALL SELECT entity, path FROM entity_lines
+  UNION ALL SELECT entity, path FROM catalog_lines
+)
+SELECT entity, count(*)::BIGINT AS rows_written FROM lines
+WHERE starts_with(path, entity || '/') AND ends_with(path, '.gz') GROUP BY entity
+"""
+
+INGEST_WORKS_RESUME_SQL = """
+WITH parts AS (
+  SELECT DISTINCT regexp_extract(path, '^works/([^/]+)/', 1) AS snapshot_partition FROM snapshot_files
+  WHERE starts_with(regexp_extract(path, '^works/([^/]+)/', 1), 'updated_date=')
+), done AS (
+  SELECT DISTINCT snapshot_partition FROM prior_outputs WHERE job = 'ingest_works'
+), lines AS (
+  SELECT regexp_extract(path, '^works/(updated_date=[^/]+)/[^/]+$', 1) AS snapshot_partition, count(*) AS n
+  FROM work_lines WHERE regexp_full_match(path, 'works/updated_date=[^/]+/[^/]+\\.gz') GROUP BY 1
+)
+SELECT p.snapshot_partition,
+       CASE WHEN d.snapshot_partition IS NOT NULL THEN 'skipped' ELSE 'processed' END AS status,
+       (CASE WHEN d.snapshot_partition IS NOT NULL THEN 0 ELSE coalesce(l.n, 0) END)::BIGINT AS rows_written
+FROM parts p LEFT JOIN done d USING (snapshot_partition) LEFT JOIN lines l USING (snapshot_partition)
+"""
+
+RECORD_SIZE_GUARD_SQL = """
+WITH lines AS (
+  SELECT path, line_no, line FROM work_lines UNION ALL SELECT path, line_no, line FROM entity_lines
+  UNION ALL SELECT path, line_no, line FROM catalog_lines
+), sized AS (
+  SELECT path, line_no, (strlen(line) - CASE WHEN ends_with(line, chr(13) || chr(10)) THEN 2
+                                              WHEN ends_with(line, chr(10)) OR ends_with(line, chr(13)) THEN 1
+                                              ELSE 0 END)::BIGINT AS bytes
+  FROM lines WHERE ends_with(path, '.gz')
+)
+SELECT * FROM sized WHERE bytes > 10485760
+"""
+
+UPDATED_DATE_MISMATCH_SQL = """
+WITH recs AS (
+  SELECT regexp_extract(path, '^works/(updated_date=[^/]+)/[^/]+$', 1) AS snapshot_partition, path, line_no,
+         json_extract_string(j, '$.id') AS id, json_extract_string(j, '$.updated_date') AS updated_date,
+         json_type(j, '$.updated_date') AS t
+  FROM (SELECT *, CASE WHEN json_valid(line) THEN line END AS j FROM work_lines)
+  WHERE regexp_full_match(path, 'works/updated_date=[^/]+/[^/]+\\.gz')
+)
+SELECT snapshot_partition, path, line_no, id, updated_date FROM recs
+WHERE t = 'VARCHAR' AND substr(updated_date, 1, 10) <> substr(snapshot_partition, 14)
+"""
+
+SAMPLE_HEAD_SQL = """
+WITH recs AS (
+  SELECT regexp_extract(path, '^works/(updated_date=[^/]+)/[^/]+$', 1) AS p, path, line_no, line FROM work_lines
+  WHERE regexp_full_match(path, 'works/updated_date=[^/]+/[^/]+\\.gz')
+)
+SELECT path, line_no, line FROM recs WHERE p = (SELECT max(p) FROM recs)
+ORDER BY path, line_no LIMIT 1000
+"""
+
+SCHEMA_DRIFT_BY_PARTITION_SQL = """
+WITH recs AS (
+  SELECT regexp_extract(path, '^works/(updated_date=[^/]+)/[^/]+$', 1) AS p, line FROM work_lines
+  WHERE regexp_full_match(path, 'works/updated_date=[^/]+/[^/]+\\.gz')
+), keyed AS (SELECT p, unnest(json_keys(CASE WHEN json_valid(line) THEN line END)) AS field FROM recs)
+SELECT field, min(p) AS first_partition, max(p) AS last_partition,
+       count(DISTINCT p)::BIGINT AS partitions_present,
+       (SELECT count(DISTINCT p) FROM recs)::BIGINT AS partitions_total,
+       count(*)::BIGINT AS records_present
+FROM keyed GROUP BY field
+"""
+
 # Query name -> reference SQL, for the jobs these statements describe.
 BY_QUERY = {
     "works_by_year_type": WORKS_BY_YEAR_TYPE_SQL,
@@ -217,4 +289,10 @@ BY_QUERY = {
     "institution_country_year_works": INSTITUTION_COUNTRY_YEAR_WORKS_SQL,
     "author_work_counts": AUTHOR_WORK_COUNTS_SQL,
     "latest_partition": LATEST_PARTITION_SQL,
+    "ingest_all_entities": INGEST_ALL_ENTITIES_SQL,
+    "ingest_works_resume": INGEST_WORKS_RESUME_SQL,
+    "record_size_guard": RECORD_SIZE_GUARD_SQL,
+    "updated_date_mismatch": UPDATED_DATE_MISMATCH_SQL,
+    "sample_head": SAMPLE_HEAD_SQL,
+    "schema_drift_by_partition": SCHEMA_DRIFT_BY_PARTITION_SQL,
 }
