@@ -268,6 +268,82 @@ SELECT field, min(p) AS first_partition, max(p) AS last_partition,
 FROM keyed GROUP BY field
 """
 
+_TOPICS = """
+topics AS (
+  SELECT id AS work_id, publication_year, json_extract_string(primary_topic, '$.id') AS primary_id,
+         unnest(CASE WHEN json_array_length(topics) = 0
+                     THEN [{'id': NULL::VARCHAR, 'display_name': NULL::VARCHAR, 'score': NULL::DOUBLE,
+                            'subfield': {'display_name': NULL::VARCHAR}, 'field': {'display_name': NULL::VARCHAR},
+                            'domain': {'display_name': NULL::VARCHAR}}]
+                     ELSE json_transform(topics, '[{"id":"VARCHAR","display_name":"VARCHAR","score":"DOUBLE",
+                            "subfield":{"display_name":"VARCHAR"},"field":{"display_name":"VARCHAR"},
+                            "domain":{"display_name":"VARCHAR"}}]') END) AS t
+  FROM works WHERE topics IS NOT NULL AND trim(topics) <> 'null'
+)
+"""
+
+WORK_TOPICS_SQL = "WITH " + _TOPICS + """
+SELECT work_id, t.id AS topic_id, t.display_name AS topic_display_name, t.score AS topic_score,
+       t.subfield.display_name AS subfield, t.field.display_name AS field, t.domain.display_name AS domain
+FROM topics
+"""
+
+TOPIC_YEAR_COUNTS_SQL = "WITH " + _TOPICS + """
+SELECT t.id AS topic_id, publication_year, count(DISTINCT work_id)::BIGINT AS works,
+       count(DISTINCT work_id) FILTER (WHERE primary_id = t.id)::BIGINT AS primary_works
+FROM topics WHERE t.id IS NOT NULL GROUP BY ALL
+"""
+
+LICENSE_DISTRIBUTION_SQL = """
+WITH locs AS (
+  SELECT id AS work_id,
+         unnest(CASE WHEN json_array_length(locations) = 0 THEN [{'license': NULL::VARCHAR, 'version': NULL::VARCHAR}]
+                     ELSE json_transform(locations, '[{"license":"VARCHAR","version":"VARCHAR"}]') END) AS l
+  FROM works WHERE locations IS NOT NULL AND trim(locations) <> 'null'
+)
+SELECT l.license AS license, l.version AS version, count(*)::BIGINT AS locations,
+       count(DISTINCT work_id)::BIGINT AS works
+FROM locs GROUP BY ALL
+"""
+
+SOURCE_SUMMARY_SQL = """
+WITH base AS (
+  SELECT id AS work_id, json_extract_string(primary_location, '$.source.id') AS source_id,
+         json_extract(open_access, '$.is_oa')::BOOLEAN AS is_oa, cited_by_count
+  FROM works
+), per_work AS (
+  SELECT source_id, work_id, max(coalesce(is_oa, false)::INT) AS oa, coalesce(max(cited_by_count), 0) AS c
+  FROM base WHERE source_id IS NOT NULL GROUP BY ALL
+)
+SELECT source_id, count(*)::BIGINT AS works, sum(oa)::BIGINT AS oa_works, sum(c)::BIGINT AS citations
+FROM per_work GROUP BY source_id
+"""
+
+IDENTIFIER_COVERAGE_SQL = """
+WITH ids AS (
+  SELECT id, publication_year,
+         nullif(json_extract_string(ids, '$.doi'), '') AS d, nullif(json_extract_string(ids, '$.mag'), '') AS m,
+         nullif(json_extract_string(ids, '$.pmid'), '') AS p, nullif(json_extract_string(ids, '$.pmcid'), '') AS c
+  FROM works
+)
+SELECT publication_year, count(DISTINCT id)::BIGINT AS works,
+       count(DISTINCT id) FILTER (WHERE d IS NOT NULL)::BIGINT AS with_doi,
+       count(DISTINCT id) FILTER (WHERE m IS NOT NULL)::BIGINT AS with_mag,
+       count(DISTINCT id) FILTER (WHERE p IS NOT NULL)::BIGINT AS with_pmid,
+       count(DISTINCT id) FILTER (WHERE c IS NOT NULL)::BIGINT AS with_pmcid
+FROM ids GROUP BY publication_year
+"""
+
+INSTITUTION_ROOT_WORKS_SQL = """
+WITH authors AS (
+  SELECT id AS work_id, unnest(json_transform(authorships, '[{"institutions":[{"id":"VARCHAR","lineage":["VARCHAR"]}]}]')) AS a
+  FROM works WHERE authorships IS NOT NULL AND trim(authorships) <> 'null'
+), insts AS (SELECT work_id, unnest(a.institutions) AS i FROM authors)
+SELECT coalesce(i.lineage[-1], i.id) AS root_institution_id, count(DISTINCT work_id)::BIGINT AS works,
+       count(DISTINCT i.id)::BIGINT AS institutions
+FROM insts WHERE i.id IS NOT NULL GROUP BY 1
+"""
+
 # Query name -> reference SQL, for the jobs these statements describe.
 BY_QUERY = {
     "works_by_year_type": WORKS_BY_YEAR_TYPE_SQL,
@@ -295,4 +371,10 @@ BY_QUERY = {
     "updated_date_mismatch": UPDATED_DATE_MISMATCH_SQL,
     "sample_head": SAMPLE_HEAD_SQL,
     "schema_drift_by_partition": SCHEMA_DRIFT_BY_PARTITION_SQL,
+    "work_topics": WORK_TOPICS_SQL,
+    "topic_year_counts": TOPIC_YEAR_COUNTS_SQL,
+    "license_distribution": LICENSE_DISTRIBUTION_SQL,
+    "source_summary": SOURCE_SUMMARY_SQL,
+    "identifier_coverage": IDENTIFIER_COVERAGE_SQL,
+    "institution_root_works": INSTITUTION_ROOT_WORKS_SQL,
 }
