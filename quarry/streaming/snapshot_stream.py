@@ -11,6 +11,8 @@ read again.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,6 @@ from quarry.catalog import Spec, validate
 from quarry.operators import ingest as I
 from quarry.operators import works as W
 from quarry.sources import snapshot as S
-from quarry.sources.sinks import path_exists
 
 PARTITION_COL = "snapshot_partition"
 
@@ -105,27 +106,48 @@ def work_base_stream(spark: SparkSession, source_dir: str, output: str, checkpoi
     stream_table(spark, source_dir, name_glob, output, checkpoint, W.work_base)
 
 
+def _committed_batches(spark: SparkSession, state_dir: str) -> dict[int, str]:
+    """One committed attempt folder per batch id under ``state_dir``."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(state_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    chosen: dict[int, str] = {}
+    if not fs.exists(root):
+        return chosen
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith("batch=")):
+            continue
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
+        batch = int(name[len("batch="):].split("-", 1)[0])
+        path = status.getPath().toString()
+        if batch not in chosen or path < chosen[batch]:
+            chosen[batch] = path
+    return chosen
+
+
 def partition_counts_stream(spark: SparkSession, root: str, state_dir: str, checkpoint: str, entity: str = "works") -> None:
     """Fold streamed partition files into per-batch partial counts under ``state_dir``.
 
     Each micro-batch is reduced to one row per ``(snapshot_partition, id)``
-    with its record count and latest ``updated_date`` and written to its own
-    folder named by batch id.  A batch replayed after a restart finds its
-    committed folder and writes nothing, so no file is counted twice.  The
-    running totals are :func:`partition_counts` over that folder.
+    with its record count and latest ``updated_date`` and written to a fresh
+    folder named by batch id and attempt.  A batch replayed after a restart
+    finds a committed attempt and writes nothing; an attempt cut short leaves
+    no commit marker and is never read.  Nothing is deleted, and no file is
+    counted twice.  The running totals are :func:`partition_counts`.
     """
     spec = Spec.of("PARTITION_COUNT_FIELDS", [("id", "str"), ("updated_date", "str")])
     lines = partition_file_stream(spark, root, entity)
     records = I.decode_records(lines, spec, keep=[PARTITION_COL])
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        target = f"{state_dir}/batch={batch_id}"
-        if path_exists(batch.sparkSession, f"{target}/_SUCCESS"):
+        if batch_id in _committed_batches(batch.sparkSession, state_dir):
             return
         partial = batch.groupBy(PARTITION_COL, "id").agg(
             F.count(F.lit(1)).alias("records"), F.max("updated_date").alias("latest_updated_date")
         )
-        partial.write.mode("overwrite").parquet(target)
+        partial.write.mode("errorifexists").parquet(f"{state_dir}/batch={batch_id}-{uuid.uuid4().hex[:12]}")
 
     query = (
         records.writeStream.foreachBatch(commit)
@@ -137,11 +159,13 @@ def partition_counts_stream(spark: SparkSession, root: str, state_dir: str, chec
 
 
 def partition_counts(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Per partition: records, distinct ids and the greatest ``updated_date`` text."""
+    """Per partition: records, distinct ids and the greatest ``updated_date`` text,
+    over one committed attempt of every batch."""
     schema = f"{PARTITION_COL} string, id string, records bigint, latest_updated_date string"
-    if not path_exists(spark, state_dir):
+    folders = sorted(_committed_batches(spark, state_dir).values())
+    if not folders:
         return spark.createDataFrame([], f"{PARTITION_COL} string, records bigint, distinct_ids bigint, latest_updated_date string")
-    partial = spark.read.schema(schema).parquet(f"{state_dir}/batch=*")
+    partial = spark.read.schema(schema).parquet(*folders)
     return partial.groupBy(PARTITION_COL).agg(
         F.sum("records").cast("bigint").alias("records"),
         F.count_distinct("id").cast("bigint").alias("distinct_ids"),

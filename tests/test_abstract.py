@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from quarry.functions.abstract import with_rebuilt_abstract
 
+# Inverted indexes made up for the test, with the text each must give.
 CASES = [
     ('{"to":[0,4],"be":[1,5],"or":[2],"not":[3]}', "to be or not to be"),
     ('{"a":[0],"b":[2]}', "a  b"),

@@ -79,6 +79,7 @@ def test_failed_ingest_writes_nothing(spark, tmp_path):
 
 
 def test_limits(spark):
+    # Made-up lines: two partitions of two files of two lines, listed out of order.
     rows = [(f"p/updated_date=2024-0{p}-01/f{f}.gz", n, f'{{"id":"{p}{f}{n}"}}', f"updated_date=2024-0{p}-01") for p in (1, 2) for f in (1, 0) for n in (2, 1)]
     lines = spark.createDataFrame(rows, "path string, line_no bigint, line string, snapshot_partition string")
     assert I.limit_records(lines, 3).count() == 3 and I.limit_records(lines, 0).count() == 8

@@ -9,6 +9,7 @@ from quarry.operators import ingest as I
 from quarry.operators import quality as Q
 from quarry.session import allow_duplicate_json_keys
 
+# Lines made up for the test: well-formed objects and the malformed kinds a snapshot can hold.
 WELL_FORMED = ['{"a":1}', " {\"a\": 1}\r", "{}", '{"a":1,"a":2}', '{"a":[1,{"b":null}]}', '\t{"a":"x"}\n']
 MALFORMED = [
     "", "   ", "null", '"text"', "[1]", "[{}]", "{}x", '{"a":1} {"b":2}', '{"a":1},{"b":2}',

@@ -13,6 +13,7 @@ SPEC = Spec.of("STREAM_SCHEMA", [("id", "str"), ("updated_date", "str")])
 
 
 def add_file(root, partition, name, ids):
+    """Write a made-up partition file of records with the given ids."""
     path = os.path.join(root, "works", partition, name)
     os.makedirs(os.path.dirname(path), exist_ok=True)
     with gzip.open(path, "wt") as fh:
