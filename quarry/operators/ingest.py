@@ -110,11 +110,13 @@ def decode_records(
 def spread_small_input(lines: DataFrame, *by: str) -> DataFrame:
     """Spread an input with fewer splits than task slots over all of them.
 
-    A snapshot of many files already has at least one task per file and is
-    returned unchanged, so large inputs never pay a shuffle; a handful of
-    large splits (a lines table of one row group, a few big files) is
-    repartitioned so every core decodes.  ``by`` hashes rows by those columns
-    (keeping each file's lines together), otherwise rows are dealt round-robin.
+    A gzip file is read by one task, so a snapshot with fewer files than the
+    cluster has slots (or a lines table of one row group) would decode on a
+    few cores.  Such an input is repartitioned into one partition per slot:
+    a shuffle of the raw text, which pays off because parsing costs far more
+    CPU per byte than moving it.  An input with at least one split per slot
+    is returned unchanged.  ``by`` hashes rows by those columns (keeping each
+    file's lines together), otherwise rows are dealt round-robin.
     """
     slots = lines.sparkSession.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() >= slots:

@@ -55,14 +55,18 @@ def ingest_table(
     limit: int = 0,
     single_file: bool = False,
     max_records_per_file: int | None = None,
+    spread: bool = True,
 ) -> WriteStats:
     """Decode ``lines`` under ``spec`` and replace the table at ``output``.
 
     ``limit`` (0 = none) keeps at most that many lines, taken before decoding
     so only they must convert.  ``single_file`` writes one part file.
+    ``spread`` lets an input with fewer splits than task slots be
+    repartitioned before decoding (see :func:`~quarry.operators.ingest.spread_small_input`).
     """
     catalog.validate(spec)
-    typed = I.decode_records(I.spread_small_input(I.limit_records(lines, limit)), spec)
+    chosen = I.limit_records(lines, limit)
+    typed = I.decode_records(I.spread_small_input(chosen) if spread else chosen, spec)
     if single_file:
         typed = typed.coalesce(1)
     return write_parquet(typed, output, max_records_per_file=max_records_per_file)
@@ -75,18 +79,21 @@ def ingest_partitioned(
     *,
     limit_per_partition: int = 0,
     replace_all: bool = True,
+    spread: bool = True,
 ) -> WriteStats:
     """Decode lines that carry ``snapshot_partition`` into one folder per partition.
 
     Input files belong to exactly one partition, so each task writes the
-    folders of the files it reads and nothing is shuffled; a hot partition
-    spreads over as many tasks as it has files.  ``replace_all=False``
+    folders of the files it reads; a hot partition spreads over as many
+    tasks as it has files.  With ``spread``, an input with fewer splits than
+    task slots is first hashed by file path over all slots.  ``replace_all=False``
     replaces only the partitions present in ``lines`` (dynamic overwrite) and
     keeps the other folders of ``output``.
     """
     catalog.validate(spec)
     chosen = I.limit_per_partition(lines, limit_per_partition, partition_col=PARTITION_COL)
-    typed = I.decode_records(I.spread_small_input(chosen, "path"), spec, keep=[PARTITION_COL])
+    chosen = I.spread_small_input(chosen, "path") if spread else chosen
+    typed = I.decode_records(chosen, spec, keep=[PARTITION_COL])
     ordered = typed.select(*spec.names, PARTITION_COL)
     return write_parquet(
         ordered, output, partition_by=[PARTITION_COL], dynamic_overwrite=not replace_all
