@@ -209,7 +209,12 @@ def record_size_guard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scalar_cast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    spec = T.spec(spark, data_dir, "WORKS_SCHEMA")
+    """Values of well-formed works records that their declared int, float or bool type rejects.
+
+    Fields whose declared type is missing or unknown are not checked, so the
+    diagnostic runs even on a spec that would fail validation.
+    """
+    spec = T.spec(spark, data_dir, "WORKS_SCHEMA", check=False)
     return Q.scalar_cast_errors(_gz_lines(spark, data_dir, "work_lines", "bad_lines"), spec)
 
 

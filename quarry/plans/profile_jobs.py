@@ -36,7 +36,7 @@ def infer_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_diff(spark: SparkSession, data_dir: str, spec_name: str = "WORKS_SCHEMA") -> DataFrame:
-    spec = T.spec(spark, data_dir, spec_name)
+    spec = T.spec(spark, data_dir, spec_name, check=False)
     return P.schema_diff(P.observed_fields(works_records(spark, data_dir)), spec)
 
 

@@ -34,6 +34,7 @@ def specs(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "schema_specs")
 
 
-def spec(spark: SparkSession, data_dir: str, name: str) -> catalog.Spec:
-    """One validated spec from the folder's spec table."""
-    return catalog.load_spec(specs(spark, data_dir), name)
+def spec(spark: SparkSession, data_dir: str, name: str, *, check: bool = True) -> catalog.Spec:
+    """One spec from the folder's spec table, validated unless ``check`` is false
+    (diagnostics that only compare names or known types accept invalid specs)."""
+    return catalog.load_spec(specs(spark, data_dir), name, check=check)
