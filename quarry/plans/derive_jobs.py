@@ -184,3 +184,12 @@ def work_title_abstracts_resume(
             IJ.read_partitioned(spark, spec, ingested), output or new_output_dir(spark, "work_title_abstracts")
         )
     return plan
+
+
+def work_title_abstracts_parts(spark: SparkSession, data_dir: str, rows_per_part: int = 1000) -> DataFrame:
+    """Write the rebuilt abstracts in parts of at most ``rows_per_part`` rows and
+    report each part file with the rows it holds."""
+    out = new_output_dir(spark, "work_title_abstracts-parts")
+    write_parquet(W.work_title_abstracts(T.works(spark, data_dir)), out, max_records_per_file=rows_per_part)
+    parts = spark.read.parquet(out).select(F.col("_metadata.file_name").alias("part"))
+    return parts.groupBy("part").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))

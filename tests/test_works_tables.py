@@ -80,3 +80,12 @@ def test_one_row_per_work_tables(spark, small_dir):
         assert fn(works).count() == n
     base = W.work_base(works)
     assert len(base.columns) == 33 and base.columns[0] == "work_id"
+
+
+def test_abstract_parts_are_bounded(spark, small_dir):
+    from quarry.plans import derive_jobs
+
+    parts = derive_jobs.work_title_abstracts_parts(spark, small_dir, rows_per_part=10).collect()
+    works = spark.read.parquet(f"{small_dir}/works.parquet").count()
+    assert all(r["rows"] <= 10 for r in parts)
+    assert sum(r["rows"] for r in parts) == works and len(parts) >= works // 10
