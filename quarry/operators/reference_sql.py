@@ -344,6 +344,87 @@ SELECT coalesce(i.lineage[-1], i.id) AS root_institution_id, count(DISTINCT work
 FROM insts WHERE i.id IS NOT NULL GROUP BY 1
 """
 
+WORK_BASE_SQL = """
+SELECT id AS work_id, doi, publication_year, publication_date, language, type, cited_by_count, fwci,
+       referenced_works_count, authors_count, institutions_distinct_count, countries_distinct_count,
+       is_retracted, is_paratext, has_fulltext,
+       json_extract_string(primary_topic, '$.id') AS primary_topic_id,
+       json_extract_string(primary_topic, '$.display_name') AS primary_topic_name,
+       json_extract(primary_topic, '$.score')::DOUBLE AS primary_topic_score,
+       json_extract_string(primary_topic, '$.subfield.id') AS primary_subfield_id,
+       json_extract_string(primary_topic, '$.subfield.display_name') AS primary_subfield_name,
+       json_extract_string(primary_topic, '$.field.id') AS primary_field_id,
+       json_extract_string(primary_topic, '$.field.display_name') AS primary_field_name,
+       json_extract_string(primary_topic, '$.domain.id') AS primary_domain_id,
+       json_extract_string(primary_topic, '$.domain.display_name') AS primary_domain_name,
+       json_extract(open_access, '$.is_oa')::BOOLEAN AS is_oa,
+       json_extract_string(open_access, '$.oa_status') AS oa_status,
+       json_extract_string(open_access, '$.oa_url') AS oa_url,
+       json_extract_string(primary_location, '$.raw_source_name') AS raw_source_name,
+       json_extract_string(primary_location, '$.source.id') AS source_id,
+       json_extract_string(primary_location, '$.source.display_name') AS source_name,
+       json_extract_string(primary_location, '$.source.type') AS source_type,
+       json_extract_string(primary_location, '$.source.issn_l') AS issn_l,
+       json_extract_string(primary_location, '$.source.host_organization_name') AS host_organization_name
+FROM works
+"""
+
+WORK_LOCATIONS_SQL = """
+WITH locs AS (
+  SELECT id AS work_id, publication_year,
+         unnest(CASE WHEN json_array_length(locations) = 0 THEN [NULL::JSON]
+                     ELSE json_extract(locations, '$[*]') END) AS l
+  FROM works WHERE locations IS NOT NULL AND trim(locations) <> 'null'
+)
+SELECT work_id, publication_year,
+       json_extract(l, '$.is_oa')::BOOLEAN AS is_oa, json_extract(l, '$.is_published')::BOOLEAN AS is_published,
+       json_extract(l, '$.is_accepted')::BOOLEAN AS is_accepted,
+       json_extract_string(l, '$.landing_page_url') AS landing_page_url, json_extract_string(l, '$.pdf_url') AS pdf_url,
+       json_extract_string(l, '$.license') AS license, json_extract_string(l, '$.license_id') AS license_id,
+       json_extract_string(l, '$.version') AS version, json_extract_string(l, '$.provenance') AS provenance,
+       json_extract_string(l, '$.raw_source_name') AS raw_source_name,
+       json_extract_string(l, '$.source.id') AS source_id, json_extract_string(l, '$.source.display_name') AS source_name,
+       json_extract_string(l, '$.source.issn_l') AS issn_l, json_extract_string(l, '$.source.type') AS source_type,
+       json_extract(l, '$.source.is_oa')::BOOLEAN AS source_is_oa,
+       json_extract(l, '$.source.is_in_doaj')::BOOLEAN AS source_is_in_doaj,
+       json_extract(l, '$.source.is_core')::BOOLEAN AS source_is_core,
+       json_extract_string(l, '$.source.host_organization') AS source_host_organization,
+       json_extract_string(l, '$.source.host_organization_name') AS source_host_organization_name
+FROM locs
+"""
+
+WORK_AUTHOR_AFFILIATIONS_SQL = """
+WITH authors AS (
+  SELECT id AS work_id, doi, publication_year,
+         unnest(CASE WHEN json_array_length(authorships) = 0 THEN [NULL::JSON]
+                     ELSE json_extract(authorships, '$[*]') END) AS a
+  FROM works WHERE authorships IS NOT NULL AND trim(authorships) <> 'null'
+), insts AS (
+  SELECT *, unnest(CASE WHEN coalesce(json_array_length(json_extract(a, '$.institutions')), 0) = 0 THEN [NULL::JSON]
+                        ELSE json_extract(a, '$.institutions[*]') END) AS i
+  FROM authors
+)
+SELECT work_id, doi, publication_year,
+       json_extract_string(a, '$.author_position') AS author_position,
+       json_extract_string(a, '$.raw_author_name') AS raw_author_name,
+       json_extract_string(a, '$.author.id') AS author_id,
+       json_extract_string(a, '$.author.display_name') AS author_display_name,
+       json_extract_string(a, '$.author.orcid') AS orcid,
+       json_extract(a, '$.is_corresponding')::BOOLEAN AS is_corresponding,
+       CASE WHEN coalesce(json_type(a, '$.countries'), 'NULL') = 'NULL' THEN NULL
+            ELSE array_to_string(json_extract_string(a, '$.countries[*]'), ', ') END AS countries,
+       CASE WHEN coalesce(json_type(a, '$.raw_affiliation_strings'), 'NULL') = 'NULL' THEN NULL
+            ELSE array_to_string(json_extract_string(a, '$.raw_affiliation_strings[*]'), ' | ') END AS raw_affiliation_strings,
+       json_extract_string(i, '$.id') AS institution_id,
+       json_extract_string(i, '$.display_name') AS institution_display_name,
+       json_extract_string(i, '$.ror') AS institution_ror,
+       json_extract_string(i, '$.country_code') AS institution_country_code,
+       json_extract_string(i, '$.type') AS institution_type,
+       CASE WHEN coalesce(json_type(i, '$.lineage'), 'NULL') = 'NULL' THEN NULL
+            ELSE array_to_string(json_extract_string(i, '$.lineage[*]'), ', ') END AS institution_lineage
+FROM insts
+"""
+
 # Query name -> reference SQL, for the jobs these statements describe.
 BY_QUERY = {
     "works_by_year_type": WORKS_BY_YEAR_TYPE_SQL,
@@ -377,4 +458,7 @@ BY_QUERY = {
     "source_summary": SOURCE_SUMMARY_SQL,
     "identifier_coverage": IDENTIFIER_COVERAGE_SQL,
     "institution_root_works": INSTITUTION_ROOT_WORKS_SQL,
+    "work_base": WORK_BASE_SQL,
+    "work_locations": WORK_LOCATIONS_SQL,
+    "work_author_affiliations": WORK_AUTHOR_AFFILIATIONS_SQL,
 }
