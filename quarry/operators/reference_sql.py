@@ -425,6 +425,45 @@ SELECT work_id, doi, publication_year,
 FROM insts
 """
 
+WORK_AUTHOR_FIRST_INSTITUTION_SQL = """
+WITH authors AS (
+  SELECT id AS work_id, doi, publication_year, unnest(json_extract(authorships, '$[*]')) AS a
+  FROM works WHERE authorships IS NOT NULL AND trim(authorships) <> 'null'
+)
+SELECT work_id, doi, publication_year,
+       json_extract_string(a, '$.author_position') AS author_position,
+       json_extract_string(a, '$.raw_author_name') AS raw_author_name,
+       json_extract_string(a, '$.author.id') AS author_id,
+       json_extract_string(a, '$.author.display_name') AS author_display_name,
+       json_extract_string(a, '$.author.orcid') AS orcid,
+       json_extract(a, '$.is_corresponding')::BOOLEAN AS is_corresponding,
+       CASE WHEN coalesce(json_type(a, '$.countries'), 'NULL') = 'NULL' THEN NULL
+            ELSE json_extract(a, '$.countries')::VARCHAR END AS countries,
+       json_extract_string(a, '$.institutions[0].id') AS first_institution_id,
+       json_extract_string(a, '$.institutions[0].display_name') AS first_institution_display_name,
+       json_extract_string(a, '$.institutions[0].ror') AS first_institution_ror,
+       json_extract_string(a, '$.institutions[0].country_code') AS first_institution_country_code,
+       json_extract_string(a, '$.institutions[0].type') AS first_institution_type
+FROM authors
+"""
+
+COAUTHOR_PAIRS_SQL = """
+WITH members AS (
+  SELECT DISTINCT id AS work_id, json_extract_string(a, '$.author.id') AS m
+  FROM (SELECT id, unnest(json_extract(authorships, '$[*]')) AS a FROM works
+        WHERE authorships IS NOT NULL AND trim(authorships) <> 'null')
+  WHERE json_extract_string(a, '$.author.id') IS NOT NULL
+)
+SELECT x.m AS author_a, y.m AS author_b, count(*)::BIGINT AS works
+FROM members x JOIN members y ON x.work_id = y.work_id AND x.m < y.m GROUP BY 1, 2
+"""
+
+COUNTRY_COLLABORATION_PAIRS_SQL = "WITH " + _AFFILIATIONS + """,
+members AS (SELECT DISTINCT work_id, i.country_code AS m FROM insts WHERE i.country_code IS NOT NULL)
+SELECT x.m AS country_a, y.m AS country_b, count(*)::BIGINT AS works
+FROM members x JOIN members y ON x.work_id = y.work_id AND x.m < y.m GROUP BY 1, 2
+"""
+
 # Query name -> reference SQL, for the jobs these statements describe.
 BY_QUERY = {
     "works_by_year_type": WORKS_BY_YEAR_TYPE_SQL,
@@ -461,4 +500,7 @@ BY_QUERY = {
     "work_base": WORK_BASE_SQL,
     "work_locations": WORK_LOCATIONS_SQL,
     "work_author_affiliations": WORK_AUTHOR_AFFILIATIONS_SQL,
+    "work_author_first_institution": WORK_AUTHOR_FIRST_INSTITUTION_SQL,
+    "coauthor_pairs": COAUTHOR_PAIRS_SQL,
+    "country_collaboration_pairs": COUNTRY_COLLABORATION_PAIRS_SQL,
 }
