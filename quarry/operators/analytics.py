@@ -256,7 +256,7 @@ def pair_counts(members: DataFrame, group: str, member: str, *, block: int = PAI
 def coauthor_pairs(works: DataFrame, *, block: int = PAIR_BLOCK) -> DataFrame:
     """Works shared by each unordered pair of distinct authors (see :func:`pair_counts`)."""
     authors = (
-        W._exploded(works.withColumnRenamed("id", "work_id"), ["work_id"], "authorships", W.AUTHORSHIPS, False)
+        W.exploded(works.withColumnRenamed("id", "work_id"), ["work_id"], "authorships", W.AUTHORSHIPS, False)
         .select("work_id", F.col("elem.author.id").alias("author_id"))
         .where(F.col("author_id").isNotNull())
         .distinct()
@@ -283,7 +283,7 @@ def topic_year_counts(works: DataFrame) -> DataFrame:
     base = works.withColumnRenamed("id", "work_id").withColumn(
         "__primary", W.decode(F.col("primary_topic"), "struct<id:string>")["id"]
     )
-    topics = W._exploded(base, ["work_id", "publication_year", "__primary"], "topics", W.TOPICS, False).select(
+    topics = W.exploded(base, ["work_id", "publication_year", "__primary"], "topics", W.TOPICS, False).select(
         "work_id", "publication_year", F.col("elem.id").alias("topic_id"), "__primary"
     ).where(F.col("topic_id").isNotNull())
     out = distinct_counts(
@@ -374,7 +374,7 @@ def abstract_term_search(abstracts: DataFrame, term: str) -> DataFrame:
 
 def institution_root_works(works: DataFrame) -> DataFrame:
     """Distinct works and institutions per top-level institution (last lineage element)."""
-    authors = W._exploded(works.withColumnRenamed("id", "work_id"), ["work_id"], "authorships", W.AUTHORSHIPS, False)
+    authors = W.exploded(works.withColumnRenamed("id", "work_id"), ["work_id"], "authorships", W.AUTHORSHIPS, False)
     inst = authors.select("work_id", F.explode(F.col("elem.institutions")).alias("i")).where(F.col("i.id").isNotNull())
     rooted = inst.select(
         "work_id",

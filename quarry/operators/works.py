@@ -88,7 +88,7 @@ def decode(text: Column, schema: str) -> Column:
     return F.from_json(F.nullif(F.trim(text), F.lit("null")), schema)
 
 
-def _exploded(works: DataFrame, carry: list[str], json_col: str, schema: str, keep_empty: bool) -> DataFrame:
+def exploded(works: DataFrame, carry: list[str], json_col: str, schema: str, keep_empty: bool) -> DataFrame:
     """One row per array element (``elem``), carrying ``carry``; see module rules."""
     gen = F.explode_outer if keep_empty else F.explode
     return works.where(present_json(F.col(json_col))).select(
@@ -166,7 +166,7 @@ def work_author_affiliations(works: DataFrame, *, keep_empty: bool = True) -> Da
     """One row per work, author and institution; an author without institutions
     keeps one row with NULL institution columns."""
     carry = ["work_id", "doi", "publication_year"]
-    authors = _exploded(works.withColumnRenamed("id", "work_id"), carry, "authorships", AUTHORSHIPS, keep_empty)
+    authors = exploded(works.withColumnRenamed("id", "work_id"), carry, "authorships", AUTHORSHIPS, keep_empty)
     per_inst = authors.select(
         *carry,
         *_author_columns(),
@@ -197,7 +197,7 @@ def work_author_first_institution(works: DataFrame) -> DataFrame:
     """One row per work and author of a non-empty authorships list, with only the
     author's first institution and the countries list as JSON text."""
     carry = ["work_id", "doi", "publication_year"]
-    authors = _exploded(works.withColumnRenamed("id", "work_id"), carry, "authorships", AUTHORSHIPS, False)
+    authors = exploded(works.withColumnRenamed("id", "work_id"), carry, "authorships", AUTHORSHIPS, False)
     first = F.get(F.col("elem.institutions"), 0)
     return authors.select(
         *carry,
@@ -213,7 +213,7 @@ def work_author_first_institution(works: DataFrame) -> DataFrame:
 
 def work_topics(works: DataFrame, *, keep_empty: bool = True) -> DataFrame:
     """One row per work and topic, with the topic's hierarchy names."""
-    topics = _exploded(works.withColumnRenamed("id", "work_id"), ["work_id"], "topics", TOPICS, keep_empty)
+    topics = exploded(works.withColumnRenamed("id", "work_id"), ["work_id"], "topics", TOPICS, keep_empty)
     return topics.select(
         "work_id",
         F.col("elem.id").alias("topic_id"),
@@ -228,14 +228,14 @@ def work_topics(works: DataFrame, *, keep_empty: bool = True) -> DataFrame:
 def work_referenced_works(works: DataFrame, *, keep_empty: bool = True) -> DataFrame:
     """The citation edge list: one row per citing work and cited work id."""
     carry = ["work_id", "publication_year"]
-    refs = _exploded(works.withColumnRenamed("id", "work_id"), carry, "referenced_works", REFERENCED_WORKS, keep_empty)
+    refs = exploded(works.withColumnRenamed("id", "work_id"), carry, "referenced_works", REFERENCED_WORKS, keep_empty)
     return refs.select(*carry, F.col("elem").alias("referenced_work_id"))
 
 
 def work_counts_by_year(works: DataFrame, *, keep_empty: bool = True) -> DataFrame:
     """One row per work and year of its yearly citation counts."""
     carry = ["work_id", "publication_year"]
-    counts = _exploded(works.withColumnRenamed("id", "work_id"), carry, "counts_by_year", COUNTS_BY_YEAR, keep_empty)
+    counts = exploded(works.withColumnRenamed("id", "work_id"), carry, "counts_by_year", COUNTS_BY_YEAR, keep_empty)
     return counts.select(
         *carry,
         F.col("elem.year").alias("count_year"),
@@ -246,7 +246,7 @@ def work_counts_by_year(works: DataFrame, *, keep_empty: bool = True) -> DataFra
 def work_locations(works: DataFrame, *, keep_empty: bool = True) -> DataFrame:
     """One row per work and location, with the location's source."""
     carry = ["work_id", "publication_year"]
-    locs = _exploded(works.withColumnRenamed("id", "work_id"), carry, "locations", LOCATIONS, keep_empty)
+    locs = exploded(works.withColumnRenamed("id", "work_id"), carry, "locations", LOCATIONS, keep_empty)
     plain = [
         "is_oa", "is_published", "is_accepted", "landing_page_url", "pdf_url", "license",
         "license_id", "version", "provenance", "raw_source_name",

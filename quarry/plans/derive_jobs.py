@@ -129,7 +129,7 @@ def abstract_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest and the per-partition abstract rebuild."""
     spec = T.spec(spark, data_dir, "WORKS_SCHEMA")
     ingested = new_output_dir(spark, "works-partitioned")
-    IJ.ingest_partitioned(IJ._works_partition_lines(spark, data_dir), spec, ingested)
+    IJ.ingest_partitioned(IJ.works_partition_lines(spark, data_dir), spec, ingested)
     derived = new_output_dir(spark, "work_title_abstracts")
     abstracts_by_partition(IJ.read_partitioned(spark, spec, ingested), derived)
     return coverage(spark.read.schema(
@@ -177,7 +177,7 @@ def work_title_abstracts_resume(
     todo = [r[0] for r in plan.where(F.col("action") != "skipped").select(PARTITION_COL).collect()]
     if todo:
         spec = T.spec(spark, data_dir, "WORKS_SCHEMA")
-        lines = IJ._works_partition_lines(spark, data_dir).where(F.col(PARTITION_COL).isin(*todo))
+        lines = IJ.works_partition_lines(spark, data_dir).where(F.col(PARTITION_COL).isin(*todo))
         ingested = new_output_dir(spark, "works-partitioned")
         IJ.ingest_partitioned(lines, spec, ingested)
         abstracts_by_partition(

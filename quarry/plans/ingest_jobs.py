@@ -154,11 +154,11 @@ def partition_report(spark: SparkSession, spec: Spec, output: str, seconds: floa
 # ---------------------------------------------------------------- jobs over a data folder
 
 
-def _works_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def works_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.select_any_depth(T.lines(spark, data_dir, "work_lines"), "works")
 
 
-def _works_partition_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def works_partition_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.select_partitioned(T.lines(spark, data_dir, "work_lines"), "works")
 
 
@@ -169,7 +169,7 @@ def ingest_works(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     spec = T.spec(spark, data_dir, "WORKS_SCHEMA")
     out = new_output_dir(spark, "works")
-    ingest_table(_works_lines(spark, data_dir), spec, out)
+    ingest_table(works_lines(spark, data_dir), spec, out)
     return I.scalars_and_json_map(spark.read.parquet(out), spec)
 
 
@@ -177,7 +177,7 @@ def ingest_works_limit(spark: SparkSession, data_dir: str, n: int = 0) -> DataFr
     """Ingest at most ``n`` works records overall (0 = all) for a quick trial."""
     spec = T.spec(spark, data_dir, "WORKS_SCHEMA")
     out = new_output_dir(spark, "works-limit")
-    ingest_table(_works_lines(spark, data_dir), spec, out, limit=n)
+    ingest_table(works_lines(spark, data_dir), spec, out, limit=n)
     return I.scalars_and_json_map(spark.read.parquet(out), spec)
 
 
@@ -185,7 +185,7 @@ def ingest_works_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """One output per works partition, read back together with ``snapshot_partition``."""
     spec = T.spec(spark, data_dir, "WORKS_SCHEMA")
     out = new_output_dir(spark, "works-partitioned")
-    ingest_partitioned(_works_partition_lines(spark, data_dir), spec, out)
+    ingest_partitioned(works_partition_lines(spark, data_dir), spec, out)
     return I.scalars_and_json_map(read_partitioned(spark, spec, out), spec, extra=[PARTITION_COL])
 
 
@@ -193,7 +193,7 @@ def ingest_works_limit_per_partition(spark: SparkSession, data_dir: str, n: int
     """At most the first ``n`` lines (by path, then line number) of each works partition."""
     spec = T.spec(spark, data_dir, "WORKS_SCHEMA")
     out = new_output_dir(spark, "works-limit-per-partition")
-    ingest_partitioned(_works_partition_lines(spark, data_dir), spec, out, limit_per_partition=n)
+    ingest_partitioned(works_partition_lines(spark, data_dir), spec, out, limit_per_partition=n)
     return I.scalars_and_json_map(read_partitioned(spark, spec, out), spec, extra=[PARTITION_COL])
 
 
@@ -201,7 +201,7 @@ def partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, bytes and seconds per works partition of the partitioned ingest, with running totals."""
     spec = T.spec(spark, data_dir, "WORKS_SCHEMA")
     out = new_output_dir(spark, "works-partitioned")
-    stats = ingest_partitioned(_works_partition_lines(spark, data_dir), spec, out)
+    stats = ingest_partitioned(works_partition_lines(spark, data_dir), spec, out)
     return partition_report(spark, spec, out, stats.seconds)
 
 
@@ -209,7 +209,7 @@ def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, columns, bytes and seconds of the table the works ingest writes."""
     spec = T.spec(spark, data_dir, "WORKS_SCHEMA")
     out = new_output_dir(spark, "works")
-    stats = ingest_table(_works_lines(spark, data_dir), spec, out)
+    stats = ingest_table(works_lines(spark, data_dir), spec, out)
     schema = StructType(
         [
             StructField("table_name", StringType()),
@@ -228,7 +228,7 @@ def ingest_minimal_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the works snapshot under the small user spec ``MINIMAL_SCHEMA``."""
     spec = T.spec(spark, data_dir, "MINIMAL_SCHEMA")
     out = new_output_dir(spark, "works-minimal")
-    ingest_table(_works_lines(spark, data_dir), spec, out)
+    ingest_table(works_lines(spark, data_dir), spec, out)
     return spark.read.parquet(out)
 
 
@@ -391,7 +391,7 @@ def ingest_works_resume(spark: SparkSession, data_dir: str, output: str | None =
     todo = [r[0] for r in plan.where(F.col("status") == "processed").select(PARTITION_COL).collect()]
     out = output or new_output_dir(spark, "works-partitioned")
     if todo:
-        lines = _works_partition_lines(spark, data_dir).where(F.col(PARTITION_COL).isin(*todo))
+        lines = works_partition_lines(spark, data_dir).where(F.col(PARTITION_COL).isin(*todo))
         ingest_partitioned(lines, spec, out, replace_all=False)
         written = partition_row_counts(spark, spec, out).where(F.col(PARTITION_COL).isin(*todo))
     else:
@@ -410,7 +410,7 @@ def union_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingested works table plus the newly ingested snapshot, under one spec, all rows kept."""
     spec = T.spec(spark, data_dir, "WORKS_SCHEMA")
     out = new_output_dir(spark, "works")
-    ingest_table(_works_lines(spark, data_dir), spec, out)
+    ingest_table(works_lines(spark, data_dir), spec, out)
     both = I.conform(T.works(spark, data_dir), spec).unionByName(spark.read.parquet(out))
     return I.scalars_and_json_map(both, spec)
 
@@ -483,7 +483,7 @@ def latest_work_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     folder and returned as scalar columns, ``json_fields`` and ``origin``.
     """
     spec = T.spec(spark, data_dir, "WORKS_SCHEMA")
-    lines = _works_lines(spark, data_dir).withColumn(PARTITION_COL, S.partition_segment(F.col("path")))
+    lines = works_lines(spark, data_dir).withColumn(PARTITION_COL, S.partition_segment(F.col("path")))
     snapshot = I.decode_records(I.spread_small_input(lines), spec, keep=[PARTITION_COL, "path", "line_no"])
     merged = latest_versions(T.works(spark, data_dir), snapshot, spec)
     out = new_output_dir(spark, "works-latest")
@@ -497,7 +497,7 @@ def ingest_works_single_file(spark: SparkSession, data_dir: str) -> DataFrame:
     number of part files written (always 1)."""
     spec = T.spec(spark, data_dir, "WORKS_SCHEMA")
     out = new_output_dir(spark, "works-single")
-    ingest_table(_works_lines(spark, data_dir), spec, out, single_file=True)
+    ingest_table(works_lines(spark, data_dir), spec, out, single_file=True)
     written = spark.read.parquet(out)
     parts = len(written.inputFiles())
     return I.scalars_and_json_map(written, spec).withColumn("part_files", F.lit(parts).cast("bigint"))

@@ -67,7 +67,7 @@ def sample_head(spark: SparkSession, data_dir: str, partition: str | None = None
     return P.first_lines(records, name, n).select("path", "line_no", "line")
 
 
-def _candidates(records: DataFrame) -> list[str]:
+def candidate_names(records: DataFrame) -> list[str]:
     """Names of partitions holding records (one value per partition folder)."""
     return [r[0] for r in P.candidate_partitions(records).select("snapshot_partition").collect()]
 
@@ -75,7 +75,7 @@ def _candidates(records: DataFrame) -> list[str]:
 def sample_early_late(spark: SparkSession, data_dir: str, n: int = DEFAULT_SAMPLE) -> DataFrame:
     """The profiling sample over the latest and up to three earliest works partitions."""
     records = works_records(spark, data_dir)
-    return P.sample_early_late(records, _candidates(records), n)
+    return P.sample_early_late(records, candidate_names(records), n)
 
 
 def generate_schema(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -85,7 +85,7 @@ def generate_schema(spark: SparkSession, data_dir: str, output: str | None = Non
     written beside it, under ``sampled_partitions``.
     """
     records = works_records(spark, data_dir)
-    partitions = _candidates(records)
+    partitions = candidate_names(records)
     sample = P.sample_early_late(records, partitions, DEFAULT_SAMPLE)
     rows = P.generate_spec_rows(sample, "works")
     collected = rows.orderBy("position").collect()

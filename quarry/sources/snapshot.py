@@ -82,7 +82,8 @@ def strip_scheme_text(uri: str) -> str:
     return re.sub(_SCHEME, "/", uri)
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a fully qualified URI of its file system (``file:/...``, ``s3a://...``)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -118,7 +119,7 @@ def read_snapshot_lines(
     file path, which costs one shuffle and is needed only for sampling and
     diagnostics.
     """
-    base = _qualified(spark, root).rstrip("/")
+    base = qualified(spark, root).rstrip("/")
     target = f"{base}/{entity}" if entity else base
     reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.gz")
     flat_partition = None
@@ -159,7 +160,7 @@ def list_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
     The listing reads file metadata only (no content), so it scales with the
     number of files rather than their size.
     """
-    base = _qualified(spark, root).rstrip("/")
+    base = qualified(spark, root).rstrip("/")
     prefix = strip_scheme_text(base) + "/"
     files = (
         spark.read.format("binaryFile")

@@ -31,7 +31,7 @@ def partition_file_stream(spark: SparkSession, root: str, entity: str = "works")
     """A stream of the lines of ``*.gz`` files directly inside
     ``<root>/<entity>/updated_date=*/``, with ``path`` (relative to ``root``)
     and ``snapshot_partition``."""
-    base = S._qualified(spark, root).rstrip("/")
+    base = S.qualified(spark, root).rstrip("/")
     raw = (
         spark.readStream.format("text")
         .option("maxFilesPerTrigger", FILES_PER_BATCH)

@@ -122,7 +122,7 @@ def test_resume_plans(spark):
 
 def test_works_ingest_round_trip(spark, small_dir):
     df = IJ.ingest_works(spark, small_dir)
-    raw = IJ._works_lines(spark, small_dir)
+    raw = IJ.works_lines(spark, small_dir)
     assert df.count() == raw.count()
     assert len(df.columns) == 33 and df.columns[-1] == "json_fields"
 

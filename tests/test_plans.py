@@ -28,7 +28,7 @@ def test_affiliations_parse_authorships_once(spark, small_dir):
 
 def test_decode_parses_each_line_once(spark, small_dir):
     spec = T.spec(spark, small_dir, "WORKS_SCHEMA")
-    df = I.decode_records(IJ._works_lines(spark, small_dir), spec)
+    df = I.decode_records(IJ.works_lines(spark, small_dir), spec)
     plan = plan_of(df)
     assert plan.count("from_json(") == 1
     assert "Exchange" not in plan

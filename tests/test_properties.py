@@ -63,7 +63,7 @@ def test_ingest_round_trip(spark, records):
 
 def test_generated_spec_covers_its_data(spark, small_dir):
     records = PJ.works_records(spark, small_dir)
-    sample = P.sample_early_late(records, PJ._candidates(records), 1000)
+    sample = P.sample_early_late(records, PJ.candidate_names(records), 1000)
     rows = P.generate_spec_rows(sample).orderBy("position").collect()
     spec = validate(Spec(rows[0]["spec_name"], tuple((r["field"], r["type"]) for r in rows)))
     observed = sample.transform(P.key_values).select("field").distinct()
