@@ -57,3 +57,44 @@ def test_award_funded_works(spark, small_dir):
             want.append((award.get("id"), funder.get("id") if isinstance(funder, dict) else None, work, work in ids))
     got = [(r["award_id"], r["funder_id"], r["work_id"], r["in_works"]) for r in AJ.award_funded_works(spark, small_dir).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def instant(text):
+    from datetime import datetime
+
+    if not isinstance(text, str):
+        return None
+    try:
+        return datetime.fromisoformat(text)
+    except ValueError:
+        return None
+
+
+def test_latest_work_versions(spark, small_dir):
+    import re
+
+    from quarry.plans import ingest_jobs
+
+    candidates = defaultdict(list)
+    for r in pq.read_table(f"{small_dir}/works.parquet", columns=["id", "updated_date"]).to_pylist():
+        candidates[r["id"]].append(((instant(r["updated_date"]), 0, "", "", 0), ("table", r["updated_date"])))
+    for r in pq.read_table(f"{small_dir}/work_lines.parquet").to_pylist():
+        if not (r["path"].startswith("works/") and r["path"].endswith(".gz")):
+            continue
+        rec = json.loads(r["line"])
+        m = re.match(r"^works/(updated_date=[^/]+)/", r["path"])
+        key = (instant(rec.get("updated_date")), 1, m.group(1) if m else "", r["path"], r["line_no"])
+        candidates[rec["id"]].append((key, ("snapshot", rec.get("updated_date"))))
+
+    def order(key):
+        t, o, p, f, n = key
+        return (t is not None, t or instant("0001-01-01"), o, p, f, n)
+
+    want = {}
+    for work_id, items in candidates.items():
+        best = max(order(k) for k, _ in items)
+        winners = {v for k, v in items if order(k) == best}
+        want[work_id] = winners
+    got = {r["id"]: (r["origin"], r["updated_date"]) for r in ingest_jobs.latest_work_versions(spark, small_dir).collect()}
+    assert set(got) == set(want)
+    assert all(got[i] in want[i] for i in got)
