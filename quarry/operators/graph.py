@@ -76,48 +76,42 @@ def pagerank(
         dangling = stats["dangling"] or 0.0
         if stats["change"] is not None and stats["change"] <= stop:
             break
+    else:
+        raise RuntimeError(f"PageRank did not settle in {max_iter} rounds")
     total = ranks.agg(F.sum("r")).first()[0]
     return ranks.select(F.col("id").alias("work_id"), (F.col("r") / F.lit(total)).alias("rank"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, *, checkpoint_every: int = 2, max_rounds: int = 200) -> DataFrame:
-    """Smallest member id of each node's connected component.
+def component_labels(edges: DataFrame, *, max_rounds: int = 200) -> DataFrame:
+    """Smallest member id of the component of every node that has an edge: ``(id, component)``.
 
-    ``nodes`` has an ``id`` column; ``edges`` has ``(u, v)`` pairs, either
-    direction.  The large-star / small-star rounds (Kiveris et al., 2014)
-    repeatedly point each node at the smallest id in its neighbourhood until
-    every component is a star around its minimum, which takes a logarithmic
-    number of rounds.  Returns ``(id, component)``; isolated nodes are their
-    own component.
+    ``edges`` has ``(u, v)`` pairs in either direction.  Each round lowers the
+    label of a node, and of the node its label names, to the smallest label
+    among its neighbours, then replaces labels by their own labels, so the
+    distance still to cover shrinks by half or more.  Aggregations combine
+    before the shuffle and joins are plain equi-joins that adaptive execution
+    can split, so one component may hold most of the graph.
     """
-    sym = edges.select(F.col("u"), F.col("v")).where(F.col("u") != F.col("v"))
-    e = sym.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
-    e = _cut(e)
-    for rnd in range(1, max_rounds + 1):
-        # Large star: every neighbour larger than u is linked to the minimum of u's neighbourhood.
-        both = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        m = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = both.join(m, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
-        large = large.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).where(
-            F.col("u") != F.col("v")
-        ).distinct()
-        # Small star: u and its smaller neighbours are linked to the smallest of them.
-        down = large.select(F.col("v").alias("u"), F.col("u").alias("v"))  # v < u
-        m2 = down.groupBy("u").agg(F.min("v").alias("m"))
-        small = down.join(m2, "u").select(F.col("v").alias("a"), F.col("m").alias("b")).unionByName(
-            m2.select(F.col("u").alias("a"), F.col("m").alias("b"))
+    pairs = edges.where(F.col("u") != F.col("v")).select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
+    both = _cut(pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v"))))
+    labels = _cut(both.groupBy("u").agg(F.min("v").alias("v")).select(F.col("u").alias("id"), F.least("u", "v").alias("component")))
+    for _ in range(max_rounds):
+        near = both.join(labels.select(F.col("id").alias("v"), F.col("component").alias("offer")), "v")
+        offers = near.groupBy(F.col("u").alias("id")).agg(F.min("offer").alias("offer")).join(labels, "id")
+        offers = offers.select("id", "offer").unionByName(offers.select(F.col("component").alias("id"), "offer"))
+        lower = labels.join(offers.groupBy("id").agg(F.min("offer").alias("offer")), "id").select(
+            "id", F.col("component").alias("old"), F.least("component", "offer").alias("component")
         )
-        small = small.select(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v")).where(
-            F.col("u") != F.col("v")
-        ).distinct()
-        small = _cut(small) if rnd % checkpoint_every == 0 else small.persist()
-        changed = small.exceptAll(e).limit(1).count() + e.exceptAll(small).limit(1).count()
-        e.unpersist()
-        e = small
-        if changed == 0:
-            break
-    # Converged: every non-minimal node v has the edge (component minimum, v).
-    labels = e.groupBy("v").agg(F.min("u").alias("component")).withColumnRenamed("v", "id")
-    return nodes.select("id").distinct().join(labels, "id", "left").select(
+        roots = lower.select(F.col("id").alias("component"), F.col("component").alias("root"))
+        new = _cut(lower.join(roots, "component").select("id", F.col("root").alias("component"), (F.col("root") < F.col("old")).alias("moved")))
+        labels = new.select("id", "component")
+        if new.where("moved").isEmpty():
+            return labels
+    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, *, max_rounds: int = 200) -> DataFrame:
+    """:func:`component_labels` for all ``nodes`` (column ``id``); a node without edges is its own component."""
+    return nodes.select("id").distinct().join(component_labels(edges, max_rounds=max_rounds), "id", "left").select(
         "id", F.coalesce(F.col("component"), F.col("id")).alias("component")
     )
