@@ -18,22 +18,18 @@ SALTS = 16
 
 
 def _text_groups(docs: DataFrame, id_col: str, text_col: str, salts: int) -> DataFrame:
-    """One row per distinct text: ``text_sha256``, ``keep_id`` and ``group_size``."""
+    """One row per distinct text: ``text_sha256`` and a second hash, ``check``, ``keep_id`` and ``group_size``."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     slices = (
         docs.select(F.col(id_col).alias("id"), text.alias("body"))
         .groupBy(F.sha2("body", 256).alias("text_sha256"), F.pmod(F.xxhash64("id"), F.lit(salts)).alias("salt"), "body")
         .agg(F.max("id").alias("id"), F.count("*").alias("copies"))
     )
-    groups = (
-        slices.repartition("text_sha256")
-        .groupBy("text_sha256", "body")
+    return (
+        slices.groupBy("text_sha256", F.xxhash64("body").alias("check"), "body")
         .agg(F.max("id").alias("keep_id"), F.sum("copies").alias("group_size"))
         .drop("body")
     )
-    texts = F.count("*").over(Window.partitionBy("text_sha256"))
-    collision = F.raise_error(F.lit("two different texts share a SHA-256 digest"))
-    return groups.withColumn("group_size", F.when(texts == 1, F.col("group_size")).otherwise(collision))
 
 
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", salts: int = SALTS) -> DataFrame:
@@ -43,8 +39,9 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     :func:`deduplicate` leaves a single row of them.
     """
     groups = _text_groups(docs, id_col, text_col, salts)
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256).alias("text_sha256"))
-    return rows.join(groups, "text_sha256").select(
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.sha2(text, 256).alias("text_sha256"), F.xxhash64(text).alias("check"))
+    return rows.join(groups, ["text_sha256", "check"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
 

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import exact_duplicates, language, mixing, near_duplicates, packing, personal_data, secret_scan, spot_signatures, token_files
+from quarry.llm import exact_duplicates, language, mixing, near_duplicates, packing, personal_data, repeated_passages, secret_scan, spot_signatures, token_files
 from quarry.llm.next_document import with_next
 from quarry.llm.staging import scratch_dir, share_package
 
@@ -87,6 +87,11 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", F.col("n_tokens").cast("long").alias("n_tokens"), "ids_crc32")
 
 
+def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat earlier passages of the corpus, and a digest of the rest."""
+    return repeated_passages.remove_repeated_passages(_documents(spark, data_dir)).drop("kept")
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stays of each group of equal texts."""
     return exact_duplicates.duplicate_groups(_documents(spark, data_dir))
