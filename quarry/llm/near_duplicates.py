@@ -7,9 +7,10 @@ bucket; with the default bands a pair at the threshold meets with probability
 above the threshold are linked.
 
 A bucket is never expanded into all its pairs.  Its members are compared with
-a few leaders, those already in one class are not compared again, and new
-leaders are drawn as long as a round still finds links.  Equal texts are
-represented by one of them throughout.
+its smallest member; those still apart are compared with ``leaders`` more, drawn
+anew in every band.  Buckets of up to ``leaders`` texts are thus covered in
+full.  In larger ones a text stays apart only if it is near none of the leaders
+of any of its buckets.  Equal texts are represented by one of them throughout.
 
 Null and empty texts, and texts of white space, are near only to equal ones.
 """
@@ -78,11 +79,16 @@ def _similarity(pairs: DataFrame, words: int) -> DataFrame:
     return pairs.select("a", "b", similarity("text_a", "text_b").alias("similarity"))
 
 
+def _judged(pairs: DataFrame, bodies: DataFrame, words: int) -> DataFrame:
+    with_texts = pairs.join(bodies.toDF("a", "text_a"), "a").join(bodies.toDF("b", "text_b"), "b")
+    return staged(_similarity(with_texts, words), "near-judged")
+
+
 def _text_key(text_col: str):
     return F.md5(F.coalesce(F.col(text_col), F.lit("")))
 
 
-def _links(texts: DataFrame, words: int, threshold: float, bands: int, rows: int) -> DataFrame | None:
+def _links(texts: DataFrame, words: int, threshold: float, bands: int, rows: int, leaders: int) -> DataFrame | None:
     """``(u, v)`` links between keys of different texts that make up the near-duplicate classes."""
     signed = staged(_bands(texts, words, bands, rows), "near-bands")
     slots = signed.groupBy("key").agg(F.first("slots").alias("slots")).select("key", F.explode("slots").alias("slot"))
@@ -93,33 +99,21 @@ def _links(texts: DataFrame, words: int, threshold: float, bands: int, rows: int
     met = members.select("key").distinct()
     bodies = staged(texts.join(met, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")), "near-texts")
 
-    classes = members.select("key").distinct().withColumn("class", F.col("key"))
-    links, compared, turn = None, None, 0
-    while True:
-        turn += 1
-        placed = members.join(classes, "key")
-        mixed = placed.groupBy("slot").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high").select("slot")
-        open_slots = staged(placed.join(mixed, "slot"), "near-open")
-        draw = Window.partitionBy("slot").orderBy(F.xxhash64("key", "slot", F.lit(turn)))
-        leaders = open_slots.withColumn("nth", F.row_number().over(draw)).where(F.col("nth") <= (1 if turn == 1 else LEADERS))
-        leaders = leaders.select("slot", F.col("key").alias("leader"), F.col("class").alias("leader_class"))
-        pairs = (
-            open_slots.join(leaders, "slot")
-            .where("class != leader_class")
-            .select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b"))
-            .distinct()
-        )
-        if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        with_texts = pairs.join(bodies.toDF("a", "text_a"), "a").join(bodies.toDF("b", "text_b"), "b")
-        judged = staged(_similarity(with_texts, words), "near-judged")
-        found = judged.where(F.col("similarity") >= threshold).select(F.col("a").alias("u"), F.col("b").alias("v"))
-        if found.isEmpty():
-            return links
-        links = found if links is None else links.unionByName(found)
-        compared = judged.select("a", "b") if compared is None else compared.unionByName(judged.select("a", "b"))
-        labels = component_labels(links).select(F.col("id").alias("key"), F.col("component").alias("label"))
-        classes = members.select("key").distinct().join(labels, "key", "left").select("key", F.coalesce("label", "key").alias("class"))
+    # First everyone meets the smallest key of the bucket, mostly the same one in all bands.
+    pairs = members.join(members.groupBy("slot").agg(F.min("key").alias("leader")), "slot").where("key != leader")
+    first = _judged(pairs.select(F.col("leader").alias("a"), F.col("key").alias("b")).distinct(), bodies, words)
+    near = first.where(F.col("similarity") >= threshold)
+    # Those that it did not join to the others then meet more leaders, drawn by hash.
+    joined = near.groupBy(F.col("b").alias("key")).agg(F.min("a").alias("class"))
+    placed = members.join(joined, "key", "left").withColumn("class", F.coalesce("class", "key"))
+    mixed = placed.groupBy("slot").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("size"))
+    open_slots = staged(placed.join(mixed.where("low != high and size > 2").select("slot"), "slot"), "near-open")
+    draw = Window.partitionBy("slot").orderBy(F.xxhash64("key", "slot"))
+    drawn = open_slots.withColumn("nth", F.row_number().over(draw)).where(F.col("nth") <= leaders)
+    drawn = drawn.select("slot", F.col("key").alias("leader"), F.col("class").alias("leader_class"))
+    more = open_slots.join(drawn, "slot").where("class != leader_class").select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b"))
+    second = _judged(more.distinct().join(first.select("a", "b"), ["a", "b"], "left_anti"), bodies, words)
+    return near.unionByName(second.where(F.col("similarity") >= threshold)).select(F.col("a").alias("u"), F.col("b").alias("v"))
 
 
 def near_duplicate_classes(
@@ -130,6 +124,7 @@ def near_duplicate_classes(
     threshold: float = THRESHOLD,
     bands: int = BANDS,
     band_rows: int = BAND_ROWS,
+    leaders: int = LEADERS,
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id`` (smallest id in its class), ``class_size`` and ``text_key``.
 
@@ -138,7 +133,7 @@ def near_duplicate_classes(
     all ids of a class are null.
     """
     texts = docs.select(_text_key(text_col).alias("key"), F.col(text_col).alias("text"))
-    links = _links(texts, words, threshold, bands, band_rows)
+    links = _links(texts, words, threshold, bands, band_rows, leaders)
     rows = docs.select(F.col(id_col).alias("doc_id"), _text_key(text_col).alias("text_key"))
     groups = rows.groupBy("text_key").agg(F.min("doc_id").alias("low"), F.count("*").alias("copies"))
     if links is None:

@@ -52,11 +52,13 @@ def _locate(texts: list[str], hashed: list[np.ndarray], recurring: np.ndarray, w
     """For each text the starts of the windows that hold a recurring phrase."""
     import ahocorasick
 
-    automaton, words = ahocorasick.Automaton(), {}
+    automaton, words, recurring = ahocorasick.Automaton(), {}, np.append(np.sort(recurring), np.uint64(0))
     for i, hashes in enumerate(hashed):
         starts, keys = chosen_phrases(hashes, window, phrase)
-        for start in starts[np.isin(keys, recurring)].tolist():
-            words.setdefault(i, _WORD.findall(texts[i]))
+        starts = starts[recurring[np.searchsorted(recurring[:-1], keys)] == keys].tolist()
+        if starts:
+            words[i] = _WORD.findall(texts[i])
+        for start in starts:
             automaton.add_word(f" {' '.join(words[i][start : start + phrase])} ", True)
     automaton.make_automaton() if len(automaton) else None
     for i, hashes in enumerate(hashed):
