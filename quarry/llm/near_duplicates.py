@@ -104,7 +104,7 @@ def _links(texts: DataFrame, words: int, threshold: float, bands: int, rows: int
     first = _judged(pairs.select(F.col("leader").alias("a"), F.col("key").alias("b")).distinct(), bodies, words)
     near = first.where(F.col("similarity") >= threshold)
     # Those that it did not join to the others then meet more leaders, drawn by hash.
-    joined = near.groupBy(F.col("b").alias("key")).agg(F.min("a").alias("class"))
+    joined = component_labels(near.select(F.col("a").alias("u"), F.col("b").alias("v"))).toDF("key", "class")
     placed = members.join(joined, "key", "left").withColumn("class", F.coalesce("class", "key"))
     mixed = placed.groupBy("slot").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("size"))
     open_slots = staged(placed.join(mixed.where("low != high and size > 2").select("slot"), "slot"), "near-open")
