@@ -24,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.jsontext import single_object_shape
+
 # Largest accepted position; one above it makes the abstract NULL.
 MAX_POSITION = 100_000
 
@@ -34,11 +36,12 @@ _M, _PAIRS, _BAD, _KEPT = "__idx_map", "__idx_pairs", "__idx_bad", "__idx_kept"
 
 def decode_index(index_text: Column) -> Column:
     """The index as ``map<string,array<bigint>>``; NULL when it is not one."""
-    return F.from_json(
+    decoded = F.from_json(
         index_text,
         INDEX_SCHEMA,
         {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
+    return F.when(single_object_shape(index_text), decoded)  # the parser ignores text after the object
 
 
 def _later_has_same_key(entries: Column, e: Column, i: Column) -> Column:

@@ -129,8 +129,9 @@ def coerce(raw: Column, typ: str, line: Column, field: str) -> Column:
     if typ == "float":
         return F.when(raw.rlike(DECIMAL_TEXT), raw.try_cast("double"))
     if typ == "int":
+        # Casting rounds, so a fraction is judged by its digits; with an exponent the scaled digits decide.
         as_decimal = raw.try_cast("decimal(38,9)")
-        whole = as_decimal == F.floor(as_decimal)
+        whole = F.when(raw.rlike("[eE]"), raw.try_cast("decimal(38,18)") == F.floor(as_decimal)).otherwise(raw.rlike(r"^[^.]+(\.0+)?$"))
         number_token = ~F.schema_of_variant(variant_value(line, field)).startswith("STRING")
         # Nested CASEs keep the second parse off every row whose text settles it.
         return F.when(raw.isNull(), F.lit(None).cast("bigint")).when(

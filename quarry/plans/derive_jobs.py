@@ -186,7 +186,7 @@ def work_title_abstracts_resume(
     return plan
 
 
-def work_title_abstracts_parts(spark: SparkSession, data_dir: str, rows_per_part: int = 1000) -> DataFrame:
+def work_title_abstracts_parts(spark: SparkSession, data_dir: str, rows_per_part: int = 1_000_000) -> DataFrame:
     """Write the rebuilt abstracts in parts of at most ``rows_per_part`` rows and
     report each part file with the rows it holds."""
     out = new_output_dir(spark, "work_title_abstracts-parts")

@@ -53,22 +53,19 @@ def ingest_table(
     output: str,
     *,
     limit: int = 0,
-    single_file: bool = False,
     max_records_per_file: int | None = None,
     spread: bool = True,
 ) -> WriteStats:
     """Decode ``lines`` under ``spec`` and replace the table at ``output``.
 
     ``limit`` (0 = none) keeps at most that many lines, taken before decoding
-    so only they must convert.  ``single_file`` writes one part file.
+    so only they must convert.
     ``spread`` lets an input with fewer splits than task slots be
     repartitioned before decoding (see :func:`~quarry.operators.ingest.spread_small_input`).
     """
     catalog.validate(spec)
     chosen = I.limit_records(lines, limit)
     typed = I.decode_records(I.spread_small_input(chosen) if spread else chosen, spec)
-    if single_file:
-        typed = typed.coalesce(1)
     return write_parquet(typed, output, max_records_per_file=max_records_per_file)
 
 
@@ -232,20 +229,12 @@ def ingest_minimal_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-ENTITY_SOURCES = {
-    "works": "work_lines",
-    "authors": "entity_lines",
-    "awards": "entity_lines",
-}
-
-
 def entity_lines(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
-    """``*.gz`` lines of one entity at any depth, from the lines table that holds it."""
-    source = ENTITY_SOURCES.get(entity, "catalog_lines")
-    lines = T.lines(spark, data_dir, source)
-    if "entity" in lines.columns:
-        lines = lines.where(F.col("entity") == entity)
-    return S.select_any_depth(lines, entity)
+    """``*.gz`` lines of one entity at any depth, from whichever lines table holds them."""
+    if entity == "works":
+        return S.select_any_depth(T.lines(spark, data_dir), entity)
+    tagged = T.lines(spark, data_dir, "entity_lines").unionByName(T.lines(spark, data_dir, "catalog_lines"))
+    return tagged.where((F.col("entity") == entity) & S.is_gz(F.col("path")))
 
 
 def ingest_entity_to(
@@ -314,9 +303,7 @@ def ingest_small_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
         raise catalog.SpecError("small catalog specs do not share one layout")
     path = F.col("path")
     lines = T.lines(spark, data_dir, "catalog_lines").where(
-        F.col("entity").isin(*SMALL_CATALOGS)
-        & S.is_gz(path)
-        & path.startswith(F.concat(F.col("entity"), F.lit("/")))
+        F.col("entity").isin(*SMALL_CATALOGS) & S.is_gz(path)
     )
     spec = next(iter(specs.values()))
     out = new_output_dir(spark, "small-catalogs")
@@ -489,15 +476,3 @@ def latest_work_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_output_dir(spark, "works-latest")
     write_parquet(merged, out)
     return I.scalars_and_json_map(spark.read.parquet(out), spec, extra=["origin"])
-
-
-def ingest_works_single_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The works ingest written as one Parquet part file, for consumers that want
-    a single file; returns the rows as :func:`ingest_works` does plus the
-    number of part files written (always 1)."""
-    spec = T.spec(spark, data_dir, "WORKS_SCHEMA")
-    out = new_output_dir(spark, "works-single")
-    ingest_table(works_lines(spark, data_dir), spec, out, single_file=True)
-    written = spark.read.parquet(out)
-    parts = len(written.inputFiles())
-    return I.scalars_and_json_map(written, spec).withColumn("part_files", F.lit(parts).cast("bigint"))

@@ -23,9 +23,6 @@ from quarry.sources import snapshot as S
 
 PARTITION_COL = "snapshot_partition"
 
-# Files per micro-batch: bounds the work one batch commits.
-FILES_PER_BATCH = 64
-
 
 def partition_file_stream(spark: SparkSession, root: str, entity: str = "works") -> DataFrame:
     """A stream of the lines of ``*.gz`` files directly inside
@@ -34,7 +31,6 @@ def partition_file_stream(spark: SparkSession, root: str, entity: str = "works")
     base = S.qualified(spark, root).rstrip("/")
     raw = (
         spark.readStream.format("text")
-        .option("maxFilesPerTrigger", FILES_PER_BATCH)
         .load(f"{base}/{entity}/{S.PARTITION_PREFIX}*/*.gz")
     )
     prefix = S.strip_scheme_text(base) + "/"
@@ -89,7 +85,6 @@ def stream_table(
     rows = (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", name_glob)
-        .option("maxFilesPerTrigger", FILES_PER_BATCH)
         .parquet(source_dir)
     )
     query = (

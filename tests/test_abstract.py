@@ -56,3 +56,8 @@ def test_text_to_index_to_text(spark, tokens):
         index.setdefault(w, []).append(pos)
     (text,) = rebuild(spark, [json.dumps(index, ensure_ascii=False)])
     assert text == " ".join(tokens)
+
+
+def test_text_after_the_index_gives_no_abstract(spark):
+    rows = spark.createDataFrame([('{"a":[0]}',), ('{"a":[0]} x',)], "idx string")  # the second is damaged on purpose
+    assert [r.abstract for r in with_rebuilt_abstract(rows, "idx").collect()] == ["a", None]

@@ -49,7 +49,7 @@ def test_coercion_accepts_declared_forms(spark):
     assert rows[0]["j"] == '{"k":[1,2]}' and rows[1]["j"] == "[1]" and rows[2]["j"] is None
 
 
-@pytest.mark.parametrize("line", ['{"i":"twelve"}', '{"i":"2019.0"}', '{"i":2019.5}', '{"b":"yes"}', '{"b":1}', '{"f":"NaN"}', '{"i":99999999999999999999}'])
+@pytest.mark.parametrize("line", ['{"i":"twelve"}', '{"i":"2019.0"}', '{"i":2019.5}', '{"i":2019.0000000001}', '{"b":"yes"}', '{"b":1}', '{"f":"NaN"}', '{"i":99999999999999999999}'])
 def test_unconvertible_value_fails(spark, line):
     with pytest.raises(Exception, match="cannot take its declared type"):
         decode(spark, [line])
