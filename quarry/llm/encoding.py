@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 import re
-
-import numpy as np
+import struct
 
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-#: Pieces kept per Python worker; at about 200 bytes each this bounds the cache to some 250 MB.
-CACHE_PIECES = 1_200_000
+_MORE_SPACE = sorted({pair for c in map(chr, range(0x3001)) if c.isspace() for pair in (" " + c, c + " ")})
+_LETTER, _MARK = "A-Za-zÀ-ÖØ-öø-ÿ", r"!-&(-/:-@\[-`{-~"  # marks without the apostrophe, which may belong to a word
+_BORDER = re.compile(rf"(?<=[{_LETTER}])(?=[{_MARK}\n])|(?<=[{_MARK}])(?=[{_LETTER}\n])|(?<=\S\n)(?=\S)")
+#: Entries kept in each of a Python worker's two caches; at about 200 bytes each this bounds them to some 160 MB.
+CACHE_PIECES = 400_000
 _encoders: dict[str, "CachedEncoder"] = {}
 
 
@@ -19,8 +21,9 @@ class CachedEncoder:
     Byte-level and word-level BPE split a text into words before merging, and
     no such word spans a single space between two other characters unless it
     begins with that space.  So a text is cut there, each distinct piece is
-    encoded once, and the pieces' ids are joined.  New pieces are encoded
-    together, with a special token between them to tell their ids apart.
+    looked up, and the pieces' ids are joined.  New pieces are cut once more
+    where a word meets a punctuation mark or a line break, which no such word
+    spans either, and only parts not seen before are encoded.
     """
 
     def __init__(self, path: str):
@@ -28,39 +31,34 @@ class CachedEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        specials = [(i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special]
-        self.cut_id, self.cut = specials[0] if specials else (None, None)
-        self.special_texts = [t for _, t in specials]
+        self.special_texts = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.pieces: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [struct.pack(f"<{len(e)}I", *e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, new: list[str]) -> None:
-        if self.cut is None:
-            self.pieces.update(zip(new, self._encode(new)))
-            return
-        for i in range(0, len(new), 2000):
-            part = new[i : i + 2000]
-            ids = np.array(self.tokenizer.encode(self.cut.join(part), add_special_tokens=False).ids, "<u4")
-            ends = np.append(np.flatnonzero(ids == self.cut_id), len(ids))
-            data, start = ids.tobytes(), 0
-            for piece, end in zip(part, ends.tolist()):
-                self.pieces[piece] = data[4 * start : 4 * end]
-                start = end + 1
+        cut = [_BORDER.split(piece) for piece in new]
+        unseen = list(set().union(*cut).difference(self.parts))
+        for i in range(0, len(unseen), 2000):
+            self.parts.update(zip(unseen[i : i + 2000], self._encode(unseen[i : i + 2000])))
+        find = self.parts.__getitem__
+        self.pieces.update((piece, find(parts[0]) if len(parts) == 1 else b"".join(map(find, parts))) for piece, parts in zip(new, cut))
 
     def _cut_up(self, text: str) -> list[str]:
-        parts = _SINGLE_SPACE.split(text) if "  " in text else text.split(" ")
+        parts = _SINGLE_SPACE.split(text) if any(pair in text for pair in _MORE_SPACE) else text.split(" ")
         return [parts[0], *[" " + p for p in parts[1:]]]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         whole = [i for i, t in enumerate(texts) if any(s in t for s in self.special_texts)]
         apart = dict(zip(whole, self._encode([texts[i] for i in whole]))) if whole else {}
-        if len(self.pieces) > CACHE_PIECES:
-            self.pieces.clear()
         out = []
-        for first in range(0, len(texts), 256):
-            cut = [[] if i in apart else self._cut_up(texts[i]) for i in range(first, min(first + 256, len(texts)))]
+        for first in range(0, len(texts), 64):
+            for cache in (self.pieces, self.parts):
+                if len(cache) > CACHE_PIECES:
+                    cache.clear()
+            cut = [[] if i in apart else self._cut_up(texts[i]) for i in range(first, min(first + 64, len(texts)))]
             new = set().union(*cut).difference(self.pieces)
             if new:
                 self._learn(list(new))

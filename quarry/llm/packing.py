@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.llm.encoding import encoder
-from quarry.llm.staging import staged
+from quarry.llm.staging import small_batches, staged
 
 CAPACITY = 2048
 
@@ -112,7 +112,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, rows_per_slice: int = 1000
     ``capacity``; other columns are carried along.  Offsets in a sequence
     start at 0 and leave no gap.
     """
-    pieces = staged(pieces, "pack-pieces")
+    with small_batches(pieces.sparkSession):
+        pieces = staged(pieces, "pack-pieces")
     counts = {r[0]: r[1] for r in pieces.groupBy("length").count().collect()}  # at most `capacity` rows
     places = _places(best_two_fit(counts, capacity))
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.llm.encoding import encoder
+from quarry.llm.staging import small_batches
 
 ROW_GROUP_BYTES = 16 << 20
 PAGE_ROWS = 1000
@@ -42,18 +43,19 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
                 tokens = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(data), "<i4")))
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(lengths), tokens], names=["doc_id", "n_tokens", "tokens"])
 
-    (
-        docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id")
-        .mapInArrow(encode, schema)
-        .write.option("compression", "zstd")
-        .option("parquet.writer.version", "v2")
-        .option("parquet.enable.dictionary", "true")
-        .option("parquet.block.size", ROW_GROUP_BYTES)
-        .option("parquet.page.row.count.limit", PAGE_ROWS)
-        .parquet(path)
-    )
+    with small_batches(docs.sparkSession):
+        (
+            docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+            .repartitionByRange("doc_id")
+            .sortWithinPartitions("doc_id")
+            .mapInArrow(encode, schema)
+            .write.option("compression", "zstd")
+            .option("parquet.writer.version", "v2")
+            .option("parquet.enable.dictionary", "true")
+            .option("parquet.block.size", ROW_GROUP_BYTES)
+            .option("parquet.page.row.count.limit", PAGE_ROWS)
+            .parquet(path)
+        )
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
