@@ -345,18 +345,13 @@ def abstract_word_counts(abstracts_with_year: DataFrame) -> DataFrame:
     )
 
 
-# A private-use character that stands in for the sharp s while case is changed.
-_SHARP_S_GUARD = "\ue000"
+# Letters that lower-casing leaves alone but simple case folding maps to another one, such as the final sigma.
+_FOLDED = {c: c.casefold() for c in map(chr, range(0x110000)) if c.lower() == c != c.casefold() and len(c.casefold()) == 1}
 
 
 def simple_fold(text: Column) -> Column:
-    """Case-insensitive comparison key close to Unicode simple case folding.
-
-    Upper- then lower-casing settles context forms such as the Greek final
-    sigma; the sharp s is protected so it does not expand to ``ss``.
-    """
-    guarded = F.regexp_replace(text, "[\u00df\u1e9e]", _SHARP_S_GUARD)
-    return F.regexp_replace(F.lower(F.upper(guarded)), _SHARP_S_GUARD, "\u00df")
+    """Comparison key that ignores case, letter by letter: the sharp s stays one letter."""
+    return F.translate(F.lower(text), "".join(_FOLDED), "".join(_FOLDED.values()))
 
 
 def abstract_term_search(abstracts: DataFrame, term: str) -> DataFrame:
