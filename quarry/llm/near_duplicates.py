@@ -6,11 +6,13 @@ bucket; with the default bands a pair at the threshold meets with probability
 0.99998.  Pairs that meet are compared on their full texts, and pairs at or
 above the threshold are linked.
 
-A bucket is never expanded into all its pairs.  Its members are compared with
-its smallest member; those still apart are compared with ``leaders`` more, drawn
-anew in every band.  Buckets of up to ``leaders`` texts are thus covered in
-full.  In larger ones a text stays apart only if it is near none of the leaders
-of any of its buckets.  Equal texts are represented by one of them throughout.
+A bucket is never expanded into all its pairs.  Its members are first compared
+with its smallest member, which settles groups of close copies in linear work.
+Where several classes remain in a bucket, the members outside its largest class
+are compared with all others, in blocks of bounded size: the word runs two
+blocks share are counted by matrix products, and a block returns only the links
+that join its classes.  Every two texts that meet are thus compared or already
+connected.  Equal texts are represented by one of them throughout.
 
 Null and empty texts, and texts of white space, are near only to equal ones.
 """
@@ -34,26 +36,28 @@ WORDS = 5
 THRESHOLD = 0.8
 BANDS = 28
 BAND_ROWS = 5
-LEADERS = 8
+#: Most texts, and word runs, of a bucket that are compared in one block.
+BLOCK_TEXTS = 512
+BLOCK_RUNS = 2_000_000
 
 
 def _bands(texts: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
-    """``(key, slots)``: the buckets of each text, one per band."""
+    """``(key, runs, slots)``: the number of word runs of each text and its buckets, one per band."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            slots = []
+            slots, runs = [], []
             for first, end, hashes, bounds in word_hashes(batch.column(1)):
                 for a, b in zip(bounds[:-1], bounds[1:]):
+                    runs.append(max(b - a - words, 0) + 1)
                     if a == b:
                         slots.append(None)
                         continue
                     darts = signature(run_hashes(hashes[a:b], min(words, b - a)), bands * rows)
-                    runs = run_hashes(darts + np.arange(len(darts), dtype="u8"), rows)[::rows]
-                    slots.append(runs.astype("i8"))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(slots, pa.list_(pa.int64()))], names=["key", "slots"])
+                    slots.append(run_hashes(darts + np.arange(len(darts), dtype="u8"), rows)[::rows].astype("i8"))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(runs, pa.int64()), pa.array(slots, pa.list_(pa.int64()))], names=["key", "runs", "slots"])
 
-    return texts.select("key", "text").mapInArrow(sign, "key string, slots array<long>")
+    return texts.select("key", "text").mapInArrow(sign, "key string, runs long, slots array<long>")
 
 
 @lru_cache(maxsize=64)
@@ -88,11 +92,90 @@ def _text_key(text_col: str):
     return F.md5(F.coalesce(F.col(text_col), F.lit("")))
 
 
-def _links(texts: DataFrame, words: int, threshold: float, bands: int, rows: int, leaders: int) -> DataFrame | None:
+def shared_runs(columns: list[np.ndarray], some: np.ndarray) -> np.ndarray:
+    """How many columns each of ``some`` sets has in common with every set, as a matrix."""
+    sizes = np.array([len(c) for c in columns])
+    every, owner = np.concatenate(columns), np.repeat(np.arange(len(columns)), sizes)
+    order = np.argsort(every)
+    every, owner = every[order], owner[order]
+    new = np.concatenate([[True], every[1:] != every[:-1]])
+    shared = ~(new & np.append(new[1:], True))  # the others occur in one set alone
+    owner, number = owner[shared], np.cumsum(new[shared]) - 1
+    common = np.zeros((len(some), len(columns)), "f4")
+    width = max(1024, (4 << 20) // len(columns))
+    for first in range(0, int(number[-1]) + 1 if len(number) else 0, width):
+        a, b = np.searchsorted(number, [first, first + width])
+        holds = np.zeros((len(columns), width), "f4")
+        holds[owner[a:b], number[a:b] - first] = 1
+        common += holds[some] @ holds.T
+    common[np.arange(len(some)), some] = sizes[some]
+    return common.astype("f8")
+
+
+def _joining_links(block: pa.Table, words: int, threshold: float) -> pa.Table:
+    """Links that connect the classes of a block: of texts outside the bucket's main class with any others."""
+    texts = pa.concat_arrays(block.column("text").chunks)
+    columns = [unit_columns(run_hashes(h[a:b], min(words, b - a))) for _, _, h, bounds in word_hashes(texts) for a, b in zip(bounds[:-1], bounds[1:])]
+    names, classes = np.unique(block.column("class").to_numpy(), return_inverse=True)
+    apart = np.flatnonzero(~block.column("main").to_numpy())
+    sizes, common = np.array([len(c) for c in columns]), shared_runs(columns, apart)
+    near = common / (sizes[apart, None] + sizes - common) >= threshold
+    left, right = np.nonzero(near & (classes[apart, None] != classes))
+    left, root, found = apart[left], list(range(len(names))), []
+    for i, j in zip(left.tolist(), right.tolist()):
+        ends = [classes[i], classes[j]]
+        for side, at in enumerate(ends):
+            while root[at] != at:
+                root[at] = at = root[root[at]]
+            ends[side] = at
+        if ends[0] != ends[1]:
+            root[ends[0]] = ends[1]
+            found.append((i, j))
+    keys, (u, v) = block.column("key"), np.array(found, "i8").reshape(-1, 2).T
+    return pa.table({"u": keys.take(pa.array(u)), "v": keys.take(pa.array(v))})
+
+
+def _blocks(members: DataFrame, classes: DataFrame, texts: int, runs: int) -> DataFrame:
+    """``(slot, i, j, key, class, main)``: the blocks in which members of still divided buckets meet.
+
+    Block ``(i, j)`` holds the i-th part of the texts outside the bucket's
+    largest class and the j-th part of all its texts.  Of buckets with the
+    same members one is taken.
+    """
+    placed = staged(members.join(classes, "key", "left").withColumn("class", F.coalesce("class", "key")), "near-placed")
+    marks = [F.bit_xor(F.xxhash64("key", F.lit(n))).alias(f"mark{n}") for n in (1, 2)]
+    counted = placed.groupBy("slot", "class").agg(F.count("*").alias("n"), F.sum("runs").alias("runs"), *marks)
+    size = F.struct("n", "runs", "class")
+    slots = counted.groupBy("slot").agg(
+        F.max(size).alias("largest"), F.sum("n").alias("n"), F.sum("runs").alias("runs"), F.count("*").alias("classes"), *[F.bit_xor(m).alias(m) for m in ("mark1", "mark2")]
+    )
+
+    def parts(n, weight):
+        return F.greatest(F.ceil(n / texts), F.ceil(weight / runs), F.lit(1)).cast("int")
+
+    apart = parts(F.col("n") - F.col("largest.n"), F.col("runs") - F.col("largest.runs")).alias("apart_parts")
+    # The only pair of a bucket of two has been compared.
+    divided = slots.where("classes > 1 and n > 2").select("slot", "n", "mark1", "mark2", F.col("largest.class").alias("main_class"), apart, parts(F.col("n"), F.col("runs")).alias("all_parts"))
+    divided = divided.groupBy("n", "mark1", "mark2").agg(F.min(F.struct("slot", "main_class", "apart_parts", "all_parts")).alias("s")).select("s.*")
+    rows = placed.join(divided, "slot").withColumn("main", F.col("class") == F.col("main_class"))
+
+    def part(count: str):
+        return F.pmod(F.xxhash64("key", "slot"), F.col(count)).cast("int")
+
+    def block(i, j):
+        return F.struct(i.alias("i"), j.alias("j"))
+
+    as_any = F.transform(F.sequence(F.lit(0), F.col("apart_parts") - 1), lambda i: block(i, part("all_parts")))
+    as_apart = F.transform(F.sequence(F.lit(0), F.col("all_parts") - 1), lambda j: block(part("apart_parts"), j))
+    meets = F.when(F.col("main"), as_any).otherwise(F.array_union(as_any, as_apart))
+    return rows.select("slot", "key", "class", "main", F.explode(meets).alias("block")).select("slot", "block.*", "key", "class", "main")
+
+
+def _links(texts: DataFrame, words: int, threshold: float, bands: int, rows: int, block_texts: int, block_runs: int) -> DataFrame | None:
     """``(u, v)`` links between keys of different texts that make up the near-duplicate classes."""
     signed = staged(_bands(texts, words, bands, rows), "near-bands")
-    slots = signed.groupBy("key").agg(F.first("slots").alias("slots")).select("key", F.explode("slots").alias("slot"))
-    shared = slots.groupBy("slot").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low != high").select("slot")
+    slots = signed.groupBy("key").agg(F.first("slots").alias("slots"), F.first("runs").alias("runs")).select("key", "runs", F.explode("slots").alias("slot"))
+    shared = slots.groupBy("slot").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low != high").select("slot", F.col("low").alias("leader"))
     members = staged(slots.join(shared, "slot"), "near-members")
     if members.isEmpty():
         return None
@@ -100,20 +183,12 @@ def _links(texts: DataFrame, words: int, threshold: float, bands: int, rows: int
     bodies = staged(texts.join(met, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")), "near-texts")
 
     # First everyone meets the smallest key of the bucket, mostly the same one in all bands.
-    pairs = members.join(members.groupBy("slot").agg(F.min("key").alias("leader")), "slot").where("key != leader")
-    first = _judged(pairs.select(F.col("leader").alias("a"), F.col("key").alias("b")).distinct(), bodies, words)
-    near = first.where(F.col("similarity") >= threshold)
-    # Those that it did not join to the others then meet more leaders, drawn by hash.
-    joined = component_labels(near.select(F.col("a").alias("u"), F.col("b").alias("v"))).toDF("key", "class")
-    placed = members.join(joined, "key", "left").withColumn("class", F.coalesce("class", "key"))
-    mixed = placed.groupBy("slot").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("size"))
-    open_slots = staged(placed.join(mixed.where("low != high and size > 2").select("slot"), "slot"), "near-open")
-    draw = Window.partitionBy("slot").orderBy(F.xxhash64("key", "slot"))
-    drawn = open_slots.withColumn("nth", F.row_number().over(draw)).where(F.col("nth") <= leaders)
-    drawn = drawn.select("slot", F.col("key").alias("leader"), F.col("class").alias("leader_class"))
-    more = open_slots.join(drawn, "slot").where("class != leader_class").select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b"))
-    second = _judged(more.distinct().join(first.select("a", "b"), ["a", "b"], "left_anti"), bodies, words)
-    return near.unionByName(second.where(F.col("similarity") >= threshold)).select(F.col("a").alias("u"), F.col("b").alias("v"))
+    pairs = members.where("key != leader").select(F.col("leader").alias("a"), F.col("key").alias("b")).distinct()
+    near = _judged(pairs, bodies, words).where(F.col("similarity") >= threshold).select(F.col("a").alias("u"), F.col("b").alias("v"))
+    classes = component_labels(near).toDF("key", "class")
+    blocks = _blocks(members.drop("leader"), classes, block_texts, block_runs).join(bodies, "key")
+    joining = blocks.groupBy("slot", "i", "j").applyInArrow(lambda block: _joining_links(block, words, threshold), "u string, v string")
+    return near.unionByName(staged(joining, "near-joining"))
 
 
 def near_duplicate_classes(
@@ -124,7 +199,8 @@ def near_duplicate_classes(
     threshold: float = THRESHOLD,
     bands: int = BANDS,
     band_rows: int = BAND_ROWS,
-    leaders: int = LEADERS,
+    block_texts: int = BLOCK_TEXTS,
+    block_runs: int = BLOCK_RUNS,
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id`` (smallest id in its class), ``class_size`` and ``text_key``.
 
@@ -133,7 +209,7 @@ def near_duplicate_classes(
     all ids of a class are null.
     """
     texts = docs.select(_text_key(text_col).alias("key"), F.col(text_col).alias("text"))
-    links = _links(texts, words, threshold, bands, band_rows, leaders)
+    links = _links(texts, words, threshold, bands, band_rows, block_texts, block_runs)
     rows = docs.select(F.col(id_col).alias("doc_id"), _text_key(text_col).alias("text_key"))
     groups = rows.groupBy("text_key").agg(F.min("doc_id").alias("low"), F.count("*").alias("copies"))
     if links is None:

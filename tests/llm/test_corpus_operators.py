@@ -70,6 +70,29 @@ def test_near_duplicates(docs, repeated, empty):
     assert near_duplicates.near_duplicate_classes(empty).count() == 0
 
 
+def test_no_link_is_lost_in_a_dense_group(spark):
+    """Variants of one text, many of them near only to a few others, against all pairs compared directly."""
+    rng, base = np.random.default_rng(11), prose(12, 100).split()
+    texts = []
+    for i in range(150):
+        words = list(base)
+        for at in rng.choice(100, rng.integers(1, 6), replace=False):
+            words[at] = WORDS[rng.integers(3)] if i % 2 else f"w{rng.integers(10**9)}"
+        texts.append(" ".join(words))
+    runs = [Counter(zip(*(t.split()[k:] for k in range(5)))) for t in texts]
+    label = list(range(len(texts)))
+    for i, a in enumerate(runs):
+        for j, b in enumerate(runs[:i]):
+            if (a & b).total() >= 0.8 * (a | b).total() and label[i] != label[j]:
+                low, high = sorted((label[i], label[j]))
+                label = [low if x == high else x for x in label]
+    assert 5 < len(set(label)) < 140
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for block_texts in (512, 20):
+        got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs, block_texts=block_texts).collect()}
+        assert got == dict(enumerate(label))
+
+
 def test_signatures_estimate_weighted_similarity():
     a, b = np.repeat(np.arange(1, 101, dtype="u8"), 5), np.repeat(np.arange(1, 101, dtype="u8"), 4)
     agree = [(signature(a + np.uint64(s << 20), 300) == signature(b + np.uint64(s << 20), 300)).mean() for s in range(20)]
