@@ -185,7 +185,10 @@ def _links(texts: DataFrame, words: int, threshold: float, bands: int, rows: int
     # First everyone meets the smallest key of the bucket, mostly the same one in all bands.
     pairs = members.where("key != leader").select(F.col("leader").alias("a"), F.col("key").alias("b")).distinct()
     near = _judged(pairs, bodies, words).where(F.col("similarity") >= threshold).select(F.col("a").alias("u"), F.col("b").alias("v"))
-    classes = component_labels(near).toDF("key", "class")
+    # Texts near one leader are connected, and so are those near the leader of that one.
+    led = near.groupBy(F.col("v").alias("key")).agg(F.min("u").alias("class"))
+    above = led.toDF("class", "higher")
+    classes = led.join(above, "class", "left").select("key", F.coalesce("higher", "class").alias("class"))
     blocks = _blocks(members.drop("leader"), classes, block_texts, block_runs).join(bodies, "key")
     joining = blocks.groupBy("slot", "i", "j").applyInArrow(lambda block: _joining_links(block, words, threshold), "u string, v string")
     return near.unionByName(staged(joining, "near-joining"))
