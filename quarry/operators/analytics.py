@@ -191,6 +191,32 @@ def author_work_counts(affiliations: DataFrame) -> DataFrame:
     return out.select("author_id", "works", "first_author_works", "corresponding_works")
 
 
+def author_impact(affiliations: DataFrame, works: DataFrame) -> DataFrame:
+    """Per author: works, their citations, h-index, i10-index, and first and last year.
+
+    A work recorded several times has its largest citation count and its
+    earliest year.  Works are first counted per author and citation count, so
+    the running count behind the h-index sees one row per distinct count, however
+    many works an author has.
+    """
+    rated = works.groupBy(F.col("id").alias("work_id")).agg(
+        F.coalesce(F.max("cited_by_count"), F.lit(0)).cast("bigint").alias("cited"), F.min("publication_year").cast("bigint").alias("year")
+    )
+    written = affiliations.where(F.col("author_id").isNotNull()).select("author_id", "work_id").distinct()
+    levels = written.join(rated, "work_id").groupBy("author_id", "cited").agg(
+        F.count("*").alias("n"), F.min("year").alias("first_year"), F.max("year").alias("last_year")
+    )
+    as_cited = F.sum("n").over(Window.partitionBy("author_id").orderBy(F.desc("cited")))
+    return levels.withColumn("h", F.least("cited", as_cited)).groupBy("author_id").agg(
+        F.sum("n").alias("works"),
+        F.sum(F.col("n") * F.col("cited")).alias("citations"),
+        F.max("h").alias("h_index"),
+        F.coalesce(F.sum(F.when(F.col("cited") >= 10, F.col("n"))), F.lit(0)).alias("i10_index"),
+        F.min("first_year").alias("first_year"),
+        F.max("last_year").alias("last_year"),
+    )
+
+
 def institution_country_year_works(affiliations: DataFrame) -> DataFrame:
     """Distinct works per institution country and publication year."""
     rows = affiliations.where(F.col("institution_id").isNotNull())

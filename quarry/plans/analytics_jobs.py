@@ -49,6 +49,11 @@ def author_work_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.author_work_counts(W.work_author_affiliations(_works(spark, data_dir)))
 
 
+def author_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    works = _works(spark, data_dir)
+    return A.author_impact(W.work_author_affiliations(works), works)
+
+
 def institution_country_year_works(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.institution_country_year_works(W.work_author_affiliations(_works(spark, data_dir)))
 

@@ -70,23 +70,17 @@ def ingest_stream(
 
 def stream_table(
     spark: SparkSession,
-    source_dir: str,
-    name_glob: str,
+    source: str,
     output: str,
     checkpoint: str,
     transform,
 ) -> None:
     """Stream appended Parquet files of a table through ``transform`` into ``output``.
 
-    ``name_glob`` selects the table's files inside ``source_dir``; the schema
-    is taken from the files present now.
+    ``source`` is the table's folder or a pattern of files and folders; the
+    schema is taken from the files present now.
     """
-    schema = spark.read.option("pathGlobFilter", name_glob).parquet(source_dir).schema
-    rows = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", name_glob)
-        .parquet(source_dir)
-    )
+    rows = spark.readStream.schema(spark.read.parquet(source).schema).parquet(source)
     query = (
         transform(rows).writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
@@ -96,9 +90,9 @@ def stream_table(
     query.awaitTermination()
 
 
-def work_base_stream(spark: SparkSession, source_dir: str, output: str, checkpoint: str, name_glob: str = "works*.parquet") -> None:
-    """Keep ``work_base`` current as works Parquet files are appended to ``source_dir``."""
-    stream_table(spark, source_dir, name_glob, output, checkpoint, W.work_base)
+def work_base_stream(spark: SparkSession, source: str, output: str, checkpoint: str) -> None:
+    """Keep ``work_base`` current as works Parquet files are appended to ``source``."""
+    stream_table(spark, source, output, checkpoint, W.work_base)
 
 
 def _committed_batches(spark: SparkSession, state_dir: str) -> dict[int, str]:

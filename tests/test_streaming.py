@@ -5,7 +5,9 @@ import json
 import os
 
 from quarry.catalog import Spec
+from quarry.operators import works as W
 from quarry.plans import ingest_jobs as IJ
+from quarry.plans import stream_jobs as SJ
 from quarry.session import allow_duplicate_json_keys
 from quarry.streaming import snapshot_stream as SS
 
@@ -44,3 +46,12 @@ def test_partition_counts_survive_restart(spark, tmp_path):
     SS.partition_counts_stream(spark, root, state, ck)
     got = {r[0]: tuple(r[1:]) for r in SS.partition_counts(spark, state).collect()}
     assert got == {"updated_date=2024-01-01": (3, 2, "2024-01-01"), "updated_date=2024-01-02": (1, 1, "2024-01-02")}
+
+
+def test_streamed_work_base_takes_a_file_or_a_folder(spark, tmp_path):
+    one_file = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    works = spark.read.parquet(f"{one_file}/works.parquet")
+    works.repartition(3).write.parquet(str(tmp_path / "works.parquet"))
+    want = sorted(map(str, W.work_base(works).collect()))
+    for folder in (one_file, str(tmp_path)):
+        assert sorted(map(str, SJ.stream_work_base(spark, folder).collect())) == want
