@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, DoubleType
 
@@ -425,6 +425,13 @@ def scan_works_columns(
     return works.select(*columns)
 
 
+def instant(text: Column) -> Column:
+    """The instant an ISO date or time names: midnight for a bare date, UTC unless it has an offset; NULL if unreadable."""
+    in_utc = F.concat(text, F.when(text.contains(":"), "Z").otherwise("T00:00:00Z"))
+    # A time of day alone would be read as today's.
+    return F.when(text.rlike(r"^\s*[0-9]{4}"), F.coalesce(in_utc.try_cast("timestamp"), text.try_cast("timestamp")))
+
+
 def latest_versions(table: DataFrame, snapshot: DataFrame, spec: Spec) -> DataFrame:
     """One current row per work id from an ingested table and a newly ingested snapshot.
 
@@ -451,9 +458,8 @@ def latest_versions(table: DataFrame, snapshot: DataFrame, spec: Spec) -> DataFr
         F.col("line_no").alias("__line"),
     )
     both = from_table.unionByName(from_snapshot)
-    instant = F.col("updated_date").try_cast("timestamp_ntz")
     rank = F.struct(
-        instant.alias("t"),
+        instant(F.col("updated_date")).alias("t"),
         (F.col("origin") == "snapshot").cast("int").alias("o"),
         F.col("__part").alias("p"),
         F.col("__path").alias("f"),

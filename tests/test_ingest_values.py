@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from quarry.plans import ingest_jobs as IJ
 
@@ -49,3 +50,17 @@ def test_works_ingest_values(spark, small_dir):
             for f, t in spec
         )] += 1
     assert got == want
+
+
+def test_instants_with_and_without_offsets(spark):
+    texts = ["2024-03-31", "2024-03-31T02:30:00", "2024-03-31T02:30:00.5", "2024-03-31T02:30:00Z", "2024-03-31T02:30:00+02:00", "2024-03-30 22:00:00-05:00", "soon", "", "10:30", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Europe/Berlin"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = [r[0] for r in rows.select(F.unix_micros(IJ.instant(F.col("t")))).collect()]
+            day = 1711843200
+            assert got == [None if s is None else int((day + s) * 1e6) for s in (0, 9000, 9000.5, 9000, 1800, 10800, None, None, None, None)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
