@@ -1,12 +1,18 @@
 """SpotSigs fingerprints of documents, with Spark SQL functions only.
 
 Common words act as anchors.  After every run of anchors the next two content
-words, skipping further anchors, form a chain; a document's spot signatures
-are its distinct chains.  Headings, menus and tables hold few common words, so
-the running prose decides.  The start of a text is an anchor too.  A text with
-a single chain has one signature, its whole text.
-
-Null counts as empty.  Equal texts have equal signatures.
+words form a chain; a document's spot signatures are its distinct chains.
+Headings, menus and short tables hold few common words, so the running prose
+decides.  The start of a text is an anchor too.  Words are runs of letters and
+digits, so punctuation hides no anchor.
+
+Prose hardly ever goes ``LONG_STRETCH`` words without an anchor.  In longer
+stretches, and in a text that has just one stretch, a chain starts at every
+word; otherwise lists, code and texts in other languages would hang on a few
+words.  A text of anchors alone is treated as one stretch.
+
+Null counts as empty.  Equal texts have equal signatures.  A text without
+letters and digits has one signature, the hash of the text.
 """
 
 from __future__ import annotations
@@ -26,6 +32,8 @@ ANCHORS = (
     "au", "dans", "de", "du", "et", "la", "le", "les", "par", "pour", "que", "qui", "sur", "un", "une",
     "con", "del", "el", "en", "las", "los", "no", "para", "por", "se", "una", "y",
 )
+#: Most content words in a row of which only the first starts a chain.
+LONG_STRETCH = 24
 _MARK = "\u0001"
 
 
@@ -36,16 +44,22 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def spot_signatures(text: Column, anchors=ANCHORS) -> Column:
     """The sorted distinct hashes of a text's chains."""
-    words = F.split(F.replace(F.lower(text), F.lit("\n"), F.lit(" ")), " ")
-    marked = F.array_join(F.transform(words, lambda w: F.when(w.isin(*anchors), _MARK).otherwise(w)), " ")
-    # What stands between two anchors; a chain may run on into the next stretch.
-    stretches = F.filter(F.split(marked, _MARK), lambda s: s != " ")
+    plain = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}]+", " "))
+    marked = F.array_join(F.transform(F.split(plain, " "), lambda w: F.when(w.isin(*anchors), _MARK).otherwise(w)), " ")
+    # What stands between two runs of anchors.
+    stretches = F.filter(F.split(marked, f" ?{_MARK}[ {_MARK}]*"), lambda s: s != "")
+    stretches = _once(stretches, lambda parts: F.when(F.size(parts) > 0, parts).otherwise(F.array(plain)))
 
     def chains(parts: Column) -> Column:
-        return F.transform(parts, lambda s, i: F.xxhash64(F.substring_index(F.ltrim(F.concat(s, F.coalesce(F.get(parts, i + 1), F.lit("")))), " ", 2)))
+        def of_stretch(s: Column) -> Column:
+            every = _once(F.split(s, " "), lambda words: F.transform(words, lambda w, k: F.xxhash64(F.concat_ws(" ", w, F.get(words, k + 1)))))
+            long = (F.size(parts) == 1) | (F.size(F.split(s, " ")) > LONG_STRETCH)
+            return F.when(long, every).otherwise(F.array(F.xxhash64(F.substring_index(s, " ", 2))))
+
+        return F.flatten(F.transform(parts, of_stretch))
 
     hashes = _once(stretches, lambda parts: F.array_sort(F.array_distinct(chains(parts))))
-    return _once(hashes, lambda h: F.when(F.size(h) > 1, h).otherwise(F.array(F.xxhash64(text))))
+    return F.when(plain == "", F.array(F.xxhash64(text))).otherwise(hashes)
 
 
 def fingerprint(signatures: Column) -> Column:

@@ -219,6 +219,18 @@ def test_fingerprints_and_next_document(spark, docs):
     assert {r.doc_id: int(r.next_name) for r in rows} == dict(zip(order, order[1:] + order[:1]))
 
 
+def test_edits_leave_most_signatures(spark):
+    """Of texts with few common words, or with punctuation at all of them."""
+    from pyspark.sql import functions as F
+
+    rare = [w for w in prose(5, 80).split() if w != "the"]
+    texts = [" | ".join(rare), " ".join(rare[:20]), prose(6, 80).replace("the", "the,")]
+    pairs = [(t, t + " | zebra") for t in texts] + [("of the, from the, to the, by the, on the", "of the, from the, to the, by the, in the")]
+    spots = [spot_signatures.spot_signatures(F.col(c)) for c in ("a", "b")]
+    got = spark.createDataFrame(pairs, "a string, b string").select(spot_signatures.likeness(*spots).alias("likeness"), F.size(spots[0]).alias("n")).collect()
+    assert all(r.likeness >= 0.6 for r in got) and all(r.n >= 15 for r in got[:3])
+
+
 def test_pipeline_stages_hand_on_documents(spark, docs, repeated):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, repeated, "").columns == docs.columns
