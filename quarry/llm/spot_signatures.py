@@ -1,7 +1,8 @@
 """SpotSigs fingerprints of documents, with Spark SQL functions only.
 
 Common words act as anchors.  After every run of anchors the next two content
-words form a chain; a document's spot signatures are its distinct chains.
+words, skipping further anchors, form a chain; a document's spot signatures are
+its distinct chains.
 Headings, menus and short tables hold few common words, so the running prose
 decides.  The start of a text is an anchor too.  Words are runs of letters and
 digits, so punctuation hides no anchor.
@@ -51,10 +52,11 @@ def spot_signatures(text: Column, anchors=ANCHORS) -> Column:
     stretches = _once(stretches, lambda parts: F.when(F.size(parts) > 0, parts).otherwise(F.array(plain)))
 
     def chains(parts: Column) -> Column:
-        def of_stretch(s: Column) -> Column:
-            every = _once(F.split(s, " "), lambda words: F.transform(words, lambda w, k: F.xxhash64(F.concat_ws(" ", w, F.get(words, k + 1)))))
+        def of_stretch(s: Column, i: Column) -> Column:
+            onward = F.concat_ws(" ", s, F.get(parts, i + 1))  # the last chain may end in the next stretch
+            every = _once(F.split(onward, " "), lambda words: F.transform(F.split(s, " "), lambda w, k: F.xxhash64(F.concat_ws(" ", w, F.get(words, k + 1)))))
             long = (F.size(parts) == 1) | (F.size(F.split(s, " ")) > LONG_STRETCH)
-            return F.when(long, every).otherwise(F.array(F.xxhash64(F.substring_index(s, " ", 2))))
+            return F.when(long, every).otherwise(F.array(F.xxhash64(F.substring_index(onward, " ", 2))))
 
         return F.flatten(F.transform(parts, of_stretch))
 

@@ -231,6 +231,16 @@ def test_edits_leave_most_signatures(spark):
     assert all(r.likeness >= 0.6 for r in got) and all(r.n >= 15 for r in got[:3])
 
 
+def test_chains_of_two_words_skip_anchors(spark):
+    from pyspark.sql import functions as F
+
+    text = "the city of london is in england"
+    chains = ["city london", "london england", "england"]
+    got = spark.createDataFrame([(text, chains)], "text string, chains array<string>")
+    got = got.select(spot_signatures.spot_signatures(F.col("text")).alias("spots"), F.array_sort(F.transform("chains", lambda c: F.xxhash64(c))).alias("expected")).first()
+    assert got.spots == got.expected
+
+
 def test_pipeline_stages_hand_on_documents(spark, docs, repeated):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, repeated, "").columns == docs.columns
