@@ -194,7 +194,7 @@ def _links(texts: DataFrame, words: int, threshold: float, bands: int, rows: int
     return near.unionByName(staged(joining, "near-joining"))
 
 
-def near_duplicate_classes(
+def _text_classes(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -205,45 +205,45 @@ def near_duplicate_classes(
     block_texts: int = BLOCK_TEXTS,
     block_runs: int = BLOCK_RUNS,
 ) -> DataFrame:
+    """One row per distinct text: ``text_key``, its smallest id ``low``, its ``copies`` and the ``label`` of its class."""
+    texts = docs.select(_text_key(text_col).alias("key"), F.col(text_col).alias("text"))
+    links = _links(texts, words, threshold, bands, band_rows, block_texts, block_runs)
+    rows = docs.select(F.col(id_col).alias("doc_id"), _text_key(text_col).alias("text_key"))
+    groups = rows.groupBy("text_key").agg(F.min("doc_id").alias("low"), F.count("*").alias("copies"))
+    if links is None:
+        return staged(groups.withColumn("label", F.col("text_key")), "near-groups")
+    labels = component_labels(links).select(F.col("id").alias("text_key"), F.col("component").alias("label"))
+    return staged(groups.join(labels, "text_key", "left").withColumn("label", F.coalesce("label", "text_key")), "near-groups")
+
+
+def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id`` (smallest id in its class), ``class_size`` and ``text_key``.
 
     A class holds the documents connected by links and by equal texts; a
     document without any is a class of its own.  ``class_id`` is null where
-    all ids of a class are null.
+    all ids of a class are null.  Where different texts carry the same id,
+    different classes can have the same ``class_id``.
     """
-    texts = docs.select(_text_key(text_col).alias("key"), F.col(text_col).alias("text"))
-    links = _links(texts, words, threshold, bands, band_rows, block_texts, block_runs)
+    groups = _text_classes(docs, id_col, text_col, **options)
+    sizes = groups.groupBy("label").agg(F.min("low").alias("class_id"), F.sum("copies").alias("class_size"))
+    classes = groups.join(sizes, "label").select("text_key", "class_id", "class_size")
     rows = docs.select(F.col(id_col).alias("doc_id"), _text_key(text_col).alias("text_key"))
-    groups = rows.groupBy("text_key").agg(F.min("doc_id").alias("low"), F.count("*").alias("copies"))
-    if links is None:
-        classes = groups.select("text_key", F.col("low").alias("class_id"), F.col("copies").alias("class_size"))
-    else:
-        labels = component_labels(links).select(F.col("id").alias("text_key"), F.col("component").alias("label"))
-        groups = staged(groups.join(labels, "text_key", "left").withColumn("label", F.coalesce("label", "text_key")), "near-groups")
-        sizes = groups.groupBy("label").agg(F.min("low").alias("class_id"), F.sum("copies").alias("class_size"))
-        classes = groups.join(sizes, "label").select("text_key", "class_id", "class_size")
     return rows.join(classes, "text_key").select("doc_id", "class_id", "class_size", "text_key")
 
 
 def keep_one_per_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """``docs`` without near duplicates: of each class the document with the smallest id stays, all columns unchanged.
 
-    Documents without an id are kept only if their class has no id at all;
-    of rows that share the smallest id one stays.
+    A document without an id stays only if its class has no id at all.  Of
+    several rows with the smallest id, or without any, one stays.
     """
-
-    def id_key(column: str):
-        return F.coalesce(F.concat(F.lit("="), F.col(column).cast("string")), F.lit("null"))
-
-    classes = near_duplicate_classes(docs, id_col, text_col, **options)
-    first = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-    # Texts of one class that carry the same smallest id are told apart by their key.
-    winners = first.groupBy("class_id", F.when(F.col("class_id").isNull(), F.col("text_key")).alias("apart")).agg(F.min("text_key").alias("text_key"))
-    winners = winners.select("text_key", id_key("class_id").alias("id_key"))
-    rows = docs.select(F.struct("*").alias("row"), _text_key(text_col).alias("text_key"), id_key(id_col).alias("id_key"))
-    same = Window.partitionBy("text_key", "id_key").orderBy("id_key")
+    groups = _text_classes(docs, id_col, text_col, **options)
+    first = F.min(F.struct(F.col("low").isNull().alias("unnamed"), "low", "text_key"))
+    winners = groups.groupBy("label").agg(first.alias("first")).select("first.text_key", "first.low")
+    rows = docs.select(F.struct("*").alias("row"), _text_key(text_col).alias("text_key"), F.col(id_col).alias("id"))
+    same = Window.partitionBy("text_key", "id").orderBy("id")
     return (
-        rows.join(winners, ["text_key", "id_key"], "left_semi")
+        rows.join(winners, (rows["text_key"] == winners["text_key"]) & rows["id"].eqNullSafe(winners["low"]), "left_semi")
         .withColumn("nth", F.row_number().over(same))
         .where("nth = 1")
         .select("row.*")

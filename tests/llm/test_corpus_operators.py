@@ -70,6 +70,14 @@ def test_near_duplicates(docs, repeated, empty):
     assert near_duplicates.near_duplicate_classes(empty).count() == 0
 
 
+def test_one_document_of_each_class_stays_whatever_its_id(spark):
+    """Different texts under one id, and near copies without ids."""
+    shared, unnamed = prose(21, 80), prose(22, 80)
+    rows = [(1, shared), (2, shared + " more"), (1, prose(23, 80)), (None, unnamed), (None, unnamed + " more")]
+    kept = [r.text for r in near_duplicates.keep_one_per_class(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert len(kept) == 3 and {shared, rows[2][1]} < set(kept)
+
+
 def test_no_link_is_lost_in_a_dense_group(spark):
     """Variants of one text, many of them near only to a few others, against all pairs compared directly."""
     rng, base = np.random.default_rng(11), prose(12, 100).split()
