@@ -118,16 +118,15 @@ def mix(
     )
 
 
-def mixed_documents(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
-    """The mix itself, with the columns of ``docs``: a repeated document is repeated as a row.
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The mix itself, in whole documents with all columns unchanged: a repeated document is repeated as a row.
 
-    At most one document per source and shard is cut; it keeps its first
-    words, joined by single spaces.
+    A document of which the mix takes a part is taken whole or left out, by a
+    seeded draw whose chance is that part.  So a source's total stays near its
+    target, even where single documents are larger than what a shard may give.
     """
-    rounds = F.sequence(F.lit(0), F.greatest(F.lit(0), F.ceil(F.col("taken") / F.greatest(F.col("size"), F.lit(1))) - 1))
-    copies = mix(docs, text_col=text_col, **options).where("taken > 0").withColumn("nth", F.explode(rounds))
-    words = F.least(F.col("size"), F.col("taken") - F.col("nth") * F.col("size")).cast("int")
-    whole = F.col("row").getField(text_col)
-    cut = F.array_join(F.slice(F.regexp_extract_all(whole, F.lit(WORD), F.lit(0)), F.lit(1), words), " ")
-    text = F.when(words == F.col("size"), whole).otherwise(cut)
-    return copies.select(*[text.alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in docs.columns])
+    size = F.greatest(F.col("size"), F.lit(1))
+    draw = F.pmod(F.xxhash64(F.lit("whole"), F.col("row").getField(id_col), F.col("row").getField(text_col)), F.lit(1 << 20)) / (1 << 20)
+    times = F.floor(F.col("taken") / size) + F.when(draw < F.col("taken") % size / size, 1).otherwise(0)
+    copies = mix(docs, id_col, text_col, **options).where("taken > 0").select("row", F.explode(F.array_repeat(F.lit(0), times.cast("int"))))
+    return copies.select("row.*")

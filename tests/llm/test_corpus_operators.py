@@ -120,6 +120,17 @@ def test_mix_meets_targets(spark, docs, repeated, empty):
     assert mixing.mixed_documents(empty).count() == 0
 
 
+def test_mix_hands_on_whole_documents(spark):
+    rows = [(i, prose(i, 50 + i % 90).replace(" ", "\n", 1), "en", f"s{i % 5}", i, "", 0) for i in range(400)]
+    table, whole = spark.createDataFrame(rows, SCHEMA), {tuple(r) for r in rows}
+    total = sum(len(r[1].split()) for r in rows)
+    for shard_words, most in ((mixing.SHARD_WORDS, 140), (400, total * 0.03)):  # one shard, and shards of about one document a source
+        got = mixing.mixed_documents(table, shard_words=shard_words).collect()
+        assert {tuple(r) for r in got} <= whole
+        for source, weight in zip(["s0", "s1", "s2", "s3", "s4"], [5, 2, 1, 5, 2]):
+            assert abs(sum(len(r.text.split()) for r in got if r.source == source) - total * weight / 15) <= most + mixing.BLOCK_WORDS
+
+
 def test_targets_stop_at_three_times_the_source(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), (None, 90)], "source string, source_size long")
     got = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
