@@ -1,10 +1,11 @@
 """Mixing sources to target weights by Sainte-Lague apportionment.
 
-A corpus mix decides how many words each source contributes.  Documents are
-dealt into shards by a seeded hash.  Every (source, shard) pair competes for
-equal blocks of words with its share of the source's target; the blocks go to
-the highest quotients ``share / (2 * blocks held + 1)``, which yields one
-whole quota per pair.  Within a pair the documents lie end to end in seeded
+A corpus mix decides how many words each source contributes.  A source's
+documents are dealt into shards by a seeded hash, into as many as its own size
+asks for, so that rounding takes little from any.  Every (source, shard) pair
+competes for equal blocks of words with its share of the source's target; the
+blocks go to the highest quotients ``share / (2 * blocks held + 1)``, which
+yields one whole quota per pair.  Within a pair the documents lie end to end in seeded
 order and the quota takes blocks from the front, starting again at the first
 document when a source is repeated.
 
@@ -95,8 +96,9 @@ def mix(
     rows = docs.select(F.struct("*").alias("row"), F.col(source_col).alias("source"), word_count(text).alias("size"), spread.alias("spread"))
     sizes = staged(rows.groupBy("source").agg(F.sum("size").alias("source_size")), "mix-sources")
     words = sizes.agg(F.sum("source_size")).first()[0] or 0
-    shard = F.pmod("spread", F.lit(1 + words // shard_words))
-    rows = rows.withColumn("shard", shard).withColumn("source_key", F.coalesce(F.concat(F.lit("="), "source"), F.lit("null")))
+    source_key = F.coalesce(F.concat(F.lit("="), "source"), F.lit("null"))
+    shards = sizes.select(source_key.alias("source_key"), F.floor(1 + F.col("source_size") / shard_words).alias("shards"))
+    rows = rows.withColumn("source_key", source_key).join(shards, "source_key").withColumn("shard", F.pmod("spread", "shards")).drop("shards")
 
     parties = rows.groupBy("source_key", "shard").agg(F.first("source").alias("source"), F.sum("size").alias("shard_size"))
     targets = source_targets(sizes, weights, max_repeats)

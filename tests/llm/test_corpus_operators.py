@@ -131,6 +131,12 @@ def test_mix_hands_on_whole_documents(spark):
             assert abs(sum(len(r.text.split()) for r in got if r.source == source) - total * weight / 15) <= most + mixing.BLOCK_WORDS
 
 
+def test_small_source_of_short_texts_stays_in_a_large_mix(spark):
+    rows = [(i, prose(i, 100), "en", "large", 0, "", 0) for i in range(300)] + [(i, prose(i, 5), "en", "small", 0, "", 0) for i in range(300, 360)]
+    taken = mixing.mix(spark.createDataFrame(rows, SCHEMA), shard_words=400).where("row.source = 'small'").select("target", "taken").collect()
+    assert taken[0].target == 900 and abs(sum(r.taken for r in taken) - 900) <= mixing.BLOCK_WORDS
+
+
 def test_targets_stop_at_three_times_the_source(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), (None, 90)], "source string, source_size long")
     got = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
