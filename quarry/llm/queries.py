@@ -1,4 +1,4 @@
-"""Jobs over a folder's ``documents`` table that report what each corpus operator decided.
+"""Jobs over a folder's ``documents`` or ``embeddings`` table that report what each corpus operator decided.
 
 Each takes ``(spark, data_dir)``, applies one operator to the whole table and
 returns one row per document (per piece, for packing) with digests of its output.
@@ -6,14 +6,15 @@ returns one row per document (per piece, for packing) with digests of its output
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import exact_duplicates, language, mixing, near_duplicates, packing, personal_data, repeated_passages, secret_scan, spot_signatures, token_files
+from quarry.llm import exact_duplicates, language, mixing, near_duplicates, packing, personal_data, repeated_passages, secret_scan, spot_signatures, token_counts, token_files, vector_codes, whitening
 from quarry.llm.next_document import with_next
-from quarry.llm.staging import scratch_dir, share_package
+from quarry.llm.staging import scratch_dir, share_package, staged
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,3 +121,33 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         spot_signatures.likeness(F.col("spots"), F.col("edited_spots")).alias("near_edited"),
         spot_signatures.likeness(F.col("spots"), F.col("next_spots")).alias("near_next"),
     )
+
+
+def vector_codes_and_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's code of eight entries, how far it lies from the vector, and the same error summed over its label."""
+    share_package(spark)
+    codes, codebooks = vector_codes.compress(spark.read.parquet(f"{data_dir}/embeddings.parquet"), keep=("label",))
+    codes = staged(codes.select("kept.vec_id", "kept.label", "code", "error"), "vector-codes")
+    by_label = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    code = F.array_join(F.transform("code", lambda entry: F.lower(F.lpad(F.hex(entry), 2, "0"))), "")
+    joined = codes.join(by_label, F.col("label").eqNullSafe(F.col("of_label")))
+    return joined.select("vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first four whitened components of each embedding, with the share of variance each explains."""
+    share_package(spark)
+    whole = whitening.whole_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    fitted, error = whitening.fit_whitening(whole)
+    if fitted is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    explained = F.array(*(F.lit(float(v / fitted.total)) for v in fitted.values))
+    rows = whitening.whiten(whole, fitted).select("kept.vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation", "whitened", F.get(explained, "at").alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, limit: int = 512) -> DataFrame:
+    """The size of each document in bytes and tokens, and whether it is over ``limit`` tokens."""
+    counts = token_counts.count_tokens(_documents(spark, data_dir), _tokenizer("byte_bpe_50k.json"))
+    return counts.select("*", (F.col("n_tokens") > limit).alias("over_limit"))
