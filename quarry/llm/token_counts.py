@@ -7,13 +7,13 @@ pre-token of the corpus needs to be cut only once.
 
 1. Documents are read in blocks.  A block lists its distinct pre-tokens once,
    and each document's pre-tokens as places in that list with frequencies.
-2. The lists of all blocks give the distinct pre-tokens of the corpus, and the
-   pieces of each are counted.
-3. The counts are joined to the blocks' lists and summed per document, weighted
+2. The lists of all blocks are sorted together, so that each distinct pre-token
+   of the corpus is cut once and its number of pieces counted.
+3. The counts are joined back to their blocks and summed per document, weighted
    by frequency.
 
-Token ids are never gathered.  The join carries a pre-token once per block, not
-once per document, so the commonest word is no hot key.
+Token ids are never gathered.  A pre-token travels once per block, not once per
+document, so the commonest word is no hot key.
 
 A null or empty text has no tokens.  Rows that repeat an id are counted apart,
 and an empty table gives an empty result.
@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import cache
@@ -38,8 +39,8 @@ from quarry.llm.staging import small_batches, staged
 
 #: How byte-level BPE splits a text into pre-tokens.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: A block is closed once its texts have so many bytes, which bounds a task's memory to a few times as much.
-BLOCK_BYTES = 4 << 20
+#: A block is closed once its texts have so many bytes, which bounds a task's memory.
+BLOCK_BYTES = 16 << 20
 
 
 class PreTokens:
@@ -81,34 +82,54 @@ def pre_tokens(path: str) -> PreTokens:
     return PreTokens(path)
 
 
+def _packed(numbers: array | np.ndarray) -> bytes:
+    """Whole numbers as compressed differences; runs that count up or stay equal take next to no space."""
+    return pa.compress(np.diff(np.asarray(numbers, "i4"), prepend=np.int32(0)).tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, length: int) -> np.ndarray:
+    return np.cumsum(np.frombuffer(pa.decompress(data, 4 * length, "zstd"), "i4"))
+
+
+class Block:
+    """The pre-token frequencies of some documents, with each distinct pre-token held once."""
+
+    def __init__(self):
+        self.held = 0
+        self.ids: list[pa.Array] = []
+        self.n_bytes, self.distinct, self.places, self.times = array("q"), array("i"), array("i"), array("i")
+        self.words: dict[str, int] = {}
+
+    def add(self, id_: pa.Array, n_bytes: int, found: Counter[str]) -> None:
+        self.held += n_bytes
+        self.ids.append(id_)
+        self.n_bytes.append(n_bytes)
+        self.distinct.append(len(found))
+        self.places.extend(self.words.setdefault(word, len(self.words)) for word in found)
+        self.times.extend(found.values())
+
+    def row(self) -> pa.RecordBatch:
+        lists = {"ids": pa.concat_arrays(self.ids), "n_bytes": pa.array(self.n_bytes, pa.int64()), "distinct": pa.array(self.distinct, pa.int32()), "words": pa.array(self.words, pa.string())}
+        columns = {name: pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for name, c in lists.items()}
+        return pa.RecordBatch.from_pydict(columns | {"places": pa.array([_packed(self.places)]), "times": pa.array([_packed(self.times)])})
+
+
 def _blocks(docs: DataFrame, tokenizer_path: str, block_bytes: int) -> DataFrame:
     """Blocks of documents: their ``ids`` and ``n_bytes``, the block's distinct ``words``, and for each document
-    ``distinct`` many entries in ``places`` (in ``words``) and ``times`` (frequencies)."""
-    id_list = T.ArrayType(docs.schema["id"].dataType)
-    schema = T.StructType([T.StructField("ids", id_list), *T._parse_datatype_string("n_bytes array<long>, distinct array<int>, places array<int>, times array<int>, words array<string>").fields])
-
-    def block(ids: list[pa.Array], n_bytes: list[int], found: list[Counter[str]]) -> pa.RecordBatch:
-        words: dict[str, int] = {}
-        places = [words.setdefault(w, len(words)) for f in found for w in f]
-        times = [n for f in found for n in f.values()]
-        columns = [pa.concat_arrays(ids), pa.array(n_bytes, pa.int64()), pa.array(map(len, found), pa.int32()), pa.array(places, pa.int32()), pa.array(times, pa.int32()), pa.array(words, pa.string())]
-        return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns], names=schema.names)
+    ``distinct`` many of the packed ``places`` (in ``words``) and ``times`` (frequencies)."""
+    schema = T.StructType([T.StructField("ids", T.ArrayType(docs.schema["id"].dataType)), *T._parse_datatype_string("n_bytes array<long>, distinct array<int>, words array<string>, places binary, times binary").fields])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = pre_tokens(tokenizer_path).frequencies
-        ids, n_bytes, found, held = [], [], [], 0
+        count, block = pre_tokens(tokenizer_path).frequencies, Block()
         for batch in batches:
             sizes = pc.binary_length(batch.column("text")).to_pylist()
             for row, (size, text) in enumerate(zip(sizes, batch.column("text"))):
-                ids.append(batch.column("id").slice(row, 1))
-                n_bytes.append(size)
-                found.append(count(text.as_py()))
-                held += size
-                if held >= block_bytes:
-                    yield block(ids, n_bytes, found)
-                    ids, n_bytes, found, held = [], [], [], 0
-        if ids:
-            yield block(ids, n_bytes, found)
+                block.add(batch.column("id").slice(row, 1), size, count(text.as_py()))
+                if block.held >= block_bytes:
+                    yield block.row()
+                    block = Block()
+        if block.ids:
+            yield block.row()
 
     return docs.mapInArrow(read, schema)
 
@@ -122,28 +143,28 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pieces = pre_tokens(tokenizer_path).pieces(batch.column("word").to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(pieces, pa.int32())], names=["word", "pieces"])
+            words = batch.column("word").dictionary_encode()
+            pieces = np.array(pre_tokens(tokenizer_path).pieces(words.dictionary.to_pylist()), "i4")
+            yield pa.RecordBatch.from_pydict({"block": batch.column("block"), "place": batch.column("place"), "pieces": pa.array(pieces[words.indices.to_numpy()])})
 
-    words = blocks.select("block", F.posexplode("words").alias("place", "word"))
-    pieces = words.select("word").distinct().mapInArrow(count, "word string, pieces int")
-    listed = words.join(pieces, "word").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("place", "pieces"))).alias("pieces"))
-    listed = staged(listed.select("block", "pieces.pieces"), "pieces")
+    # Sorting brings equal pre-tokens together, so each is cut once.
+    words = blocks.select("block", F.posexplode("words").alias("place", "word")).repartition("word").sortWithinPartitions("word")
+    pieces = words.mapInArrow(count, "block long, place int, pieces int")
+    pieces = staged(pieces.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("place", "pieces"))).alias("found")).select("block", "found.pieces"), "pieces")
 
     schema = T.StructType([T.StructField("doc_id", docs.schema[id_col].dataType), *T._parse_datatype_string("n_bytes long, n_tokens long").fields])
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                ids, n_bytes, distinct, places, times, pieces = (batch.column(c)[row].values for c in ("ids", "n_bytes", "distinct", "places", "times", "pieces"))
-                tokens = np.zeros(len(places) + 1, "i8")
-                if len(places):
-                    np.cumsum(pieces.to_numpy()[places.to_numpy()] * times.to_numpy().astype("i8"), out=tokens[1:])
+                ids, n_bytes, distinct, pieces = (batch.column(c)[row].values for c in ("ids", "n_bytes", "distinct", "pieces"))
                 ends = np.cumsum(distinct.to_numpy())
-                sums = np.diff(tokens[ends], prepend=0)
-                yield pa.RecordBatch.from_arrays([ids, n_bytes, pa.array(sums)], names=schema.names)
+                tokens = np.zeros(ends[-1] + 1, "i8")
+                if ends[-1]:
+                    places, times = (_unpacked(batch.column(c)[row].as_py(), int(ends[-1])) for c in ("places", "times"))
+                    np.cumsum(pieces.to_numpy()[places] * times, out=tokens[1:])
+                yield pa.RecordBatch.from_arrays([ids, n_bytes, pa.array(np.diff(tokens[ends], prepend=0))], names=schema.names)
 
-    counted = blocks.drop("words").join(listed, "block", "left")
     # A row is a whole block, so Python workers get them one by one.
     with small_batches(spark, 1):
-        return staged(counted.mapInArrow(total, schema), "token-counts")
+        return staged(blocks.drop("words").join(pieces, "block", "left").mapInArrow(total, schema), "token-counts")
