@@ -82,13 +82,15 @@ def pre_tokens(path: str) -> PreTokens:
     return PreTokens(path)
 
 
-def _packed(numbers: array | np.ndarray) -> bytes:
-    """Whole numbers as compressed differences; runs that count up or stay equal take next to no space."""
-    return pa.compress(np.diff(np.asarray(numbers, "i4"), prepend=np.int32(0)).tobytes(), "zstd", asbytes=True)
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers as compressed differences, their low bytes first, so that small steps take about a byte."""
+    steps = np.diff(numbers.astype("<i4"), prepend=np.int32(0))
+    return pa.compress(steps.view("u1").reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
 
 
 def _unpacked(data: bytes, length: int) -> np.ndarray:
-    return np.cumsum(np.frombuffer(pa.decompress(data, 4 * length, "zstd"), "i4"))
+    steps = np.frombuffer(pa.decompress(data, 4 * length, "zstd"), "u1").reshape(4, -1)
+    return np.cumsum(np.ascontiguousarray(steps.T).view("<i4").ravel())
 
 
 class Block:
@@ -109,9 +111,12 @@ class Block:
         self.times.extend(found.values())
 
     def row(self) -> pa.RecordBatch:
+        """The block as one row; a document's places rise, which packs them tightly."""
+        places, times = np.asarray(self.places), np.asarray(self.times)
+        order = np.lexsort((places, np.repeat(np.arange(len(self.distinct)), self.distinct)))
         lists = {"ids": pa.concat_arrays(self.ids), "n_bytes": pa.array(self.n_bytes, pa.int64()), "distinct": pa.array(self.distinct, pa.int32()), "words": pa.array(self.words, pa.string())}
         columns = {name: pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for name, c in lists.items()}
-        return pa.RecordBatch.from_pydict(columns | {"places": pa.array([_packed(self.places)]), "times": pa.array([_packed(self.times)])})
+        return pa.RecordBatch.from_pydict(columns | {"places": pa.array([_packed(places[order])]), "times": pa.array([_packed(times[order])])})
 
 
 def _blocks(docs: DataFrame, tokenizer_path: str, block_bytes: int) -> DataFrame:
