@@ -27,11 +27,11 @@ from quarry.catalog import Spec
 from quarry.operators import ingest as I
 from quarry.plans import tables as T
 from quarry.session import new_output_dir
+from quarry.sources import outputs
 from quarry.sources import snapshot as S
+from quarry.sources.outputs import PARTITION_COL
 from quarry.sources.sinks import WriteStats, write_parquet
 
-PARTITION_COL = "snapshot_partition"
-
 
 # ---------------------------------------------------------------- building blocks
 
@@ -99,8 +99,7 @@ def ingest_partitioned(
 
 def read_partitioned(spark: SparkSession, spec: Spec, output: str) -> DataFrame:
     """A partitioned ingest output as one table; the partition name stays text."""
-    schema = StructType(spec.struct().fields + [StructField(PARTITION_COL, StringType(), True)])
-    return spark.read.schema(schema).parquet(output)
+    return outputs.read_partitioned(spark, spec.struct(), output)
 
 
 def _partition_bytes(spark: SparkSession, output: str) -> DataFrame:

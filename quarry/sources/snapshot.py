@@ -90,7 +90,8 @@ def qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(hpath).toString()
 
 
-def _has_files(spark: SparkSession, glob: str) -> bool:
+def has_files(spark: SparkSession, glob: str) -> bool:
+    """Whether any file or folder matches ``glob``."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(glob)
     found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hpath)
@@ -125,7 +126,7 @@ def read_snapshot_lines(
     flat_partition = None
     if partitioned:
         glob = f"{target}/{PARTITION_PREFIX}*/*.gz" if entity else f"{target}/*/{PARTITION_PREFIX}*/*.gz"
-        if _has_files(spark, glob):
+        if has_files(spark, glob):
             raw = spark.read.option("recursiveFileLookup", "true").text(glob)
         else:
             # No partition folders: the folder itself is the one partition.
