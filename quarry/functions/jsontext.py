@@ -109,6 +109,29 @@ def variant_value(line: Column, field: str) -> Column:
     return F.variant_get(F.try_parse_json(line), _field_path(field), "variant")
 
 
+def whole_number(marked: Column) -> Column:
+    """The integer that a number from :func:`numbers_as_text` stands for, judged by its digits; NULL if it has a fraction.
+
+    The exponent moves the point through the digits, so nothing is rounded.
+    Text without the mark was a string in the record and is no number here.
+    """
+    pattern = "^" + NUMBER_MARK + r"(-?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]{1,9}))?$"
+
+    def moved_point(text: Column) -> Column:
+        sign, before, after, exponent = (F.regexp_extract(text, pattern, n) for n in (1, 2, 3, 4))
+        digits = F.concat(before, after)
+        shift = F.coalesce(F.nullif(exponent, F.lit("")).cast("int"), F.lit(0)) - F.length(after)
+        # Twenty more digits are beyond any 64-bit integer already.
+        digits = F.concat(digits, F.repeat(F.lit("0"), F.least(F.greatest(shift, F.lit(0)), F.lit(20))))
+        point = F.greatest(F.length(digits) + F.least(shift, F.lit(0)), F.lit(0))
+        fraction = F.substring(digits, point + 1, F.length(digits))
+        whole = F.concat(sign, F.lit("0"), F.substring(digits, F.lit(1), point))
+        return F.when((before != "") & ~fraction.rlike("[1-9]"), whole.try_cast("bigint"))
+
+    # Bound once, so that the text is not parsed again for each use above.
+    return F.get(F.transform(F.array(marked), moved_point), 0)
+
+
 def coerce(raw: Column, typ: str, line: Column, field: str) -> Column:
     """The typed value of one decoded field, or NULL when it cannot take ``typ``.
 
@@ -129,17 +152,10 @@ def coerce(raw: Column, typ: str, line: Column, field: str) -> Column:
     if typ == "float":
         return F.when(raw.rlike(DECIMAL_TEXT), raw.try_cast("double"))
     if typ == "int":
-        # Casting rounds, so a fraction is judged by its digits; with an exponent the scaled digits decide.
-        as_decimal = raw.try_cast("decimal(38,9)")
-        whole = F.when(raw.rlike("[eE]"), raw.try_cast("decimal(38,18)") == F.floor(as_decimal)).otherwise(raw.rlike(r"^[^.]+(\.0+)?$"))
-        number_token = ~F.schema_of_variant(variant_value(line, field)).startswith("STRING")
         # Nested CASEs keep the second parse off every row whose text settles it.
         return F.when(raw.isNull(), F.lit(None).cast("bigint")).when(
             raw.rlike(INTEGER_TEXT), raw.try_cast("bigint")
-        ).when(
-            raw.rlike(JSON_NUMBER),
-            F.when(F.coalesce(whole, F.lit(False)), F.when(number_token, as_decimal.try_cast("bigint"))),
-        )
+        ).when(raw.rlike(JSON_NUMBER), whole_number(F.variant_get(F.try_parse_json(numbers_as_text(line)), _field_path(field), "string")))
     raise ValueError(f"unknown spec type {typ!r}")
 
 
@@ -158,3 +174,31 @@ def truncate_example(text: Column, width: int = 120) -> Column:
     return F.when(
         F.length(text) > width, F.concat(F.substring(text, 1, width), F.lit("..."))
     ).otherwise(text)
+
+
+#: First character of a number that :func:`numbers_as_text` has turned into a string.
+NUMBER_MARK = "\u0002"
+
+
+def numbers_as_text(line: Column) -> Column:
+    """The JSON text with each number as a string of :data:`NUMBER_MARK` and the number as written.
+
+    JSON parsers round long numbers and drop trailing zeros; as strings they
+    pass unchanged.  Escaped backslashes and quotes are set aside meanwhile, so
+    a string ends at the next quote and numbers inside strings are left alone.
+    """
+
+    def replaced(text: Column, pairs: list[tuple[str, str]]) -> Column:
+        for old, new in pairs:
+            text = F.replace(text, F.lit(old), F.lit(new))
+        return text
+
+    escapes = [("\\\\", "\u0004"), ('\\"', "\u0005")]
+    marked = F.regexp_replace(replaced(line, escapes), r'("[^"]*+")|(-?[0-9][0-9.eE+-]*+)', "$1\u0002$2\u0003")
+    return replaced(marked, [("\u0002\u0003", ""), ("\u0002", '"\\u0002'), ("\u0003", '"'), *((new, old) for old, new in escapes)])
+
+
+def numbers_restored(text: Column) -> Column:
+    """Undo :func:`numbers_as_text` in a value's text, whether the value is a number or holds some."""
+    inside = F.regexp_replace(text, r'"\\u0002([^"]*+)"', "$1")
+    return F.when(text.startswith(NUMBER_MARK), F.substring(text, 2, 1 << 30)).otherwise(inside)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.catalog import Spec
+from quarry.sources.sinks import staged
 
 
 def canonical_json(text: Column) -> Column:
@@ -51,8 +52,8 @@ def record_changes(table: DataFrame, snapshot: DataFrame, spec: Spec, when: Colu
     ``older`` (the table has a later version), ``changed`` or ``unchanged``;
     ``changed_fields`` lists field names in order, and is NULL for new and older.
     """
-    new = _hashed(snapshot.where("id is not null"), spec, when)
-    old = _hashed(table.join(new.select("id").distinct(), "id", "left_semi"), spec, when)
+    new = staged(_hashed(snapshot.where("id is not null"), spec, when), "snapshot-hashes")
+    old = staged(_hashed(table.join(new.select("id").distinct(), "id", "left_semi"), spec, when), "table-hashes")
     joined = _current(new, "s").join(_current(old, "t"), "id", "left")
     change = F.when(F.col("t").isNull(), F.lit("new")).when(F.col("s.at") < F.col("t.at"), F.lit("older"))
     compared = joined.select("id", "s", "t", change.alias("change"))

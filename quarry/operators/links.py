@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.works import decode
-from quarry.session import new_output_dir
-from quarry.sources.sinks import write_parquet
+from quarry.sources.sinks import staged
 
 #: Per entity its links: name, entity referred to, field, the field's schema, and the path of the id inside it (empty for the value itself).
 LINKS = {
@@ -60,9 +59,7 @@ def check_links(records: dict[str, DataFrame]) -> DataFrame:
     fields that :data:`LINKS` names for it.
     """
     spark = records["works"].sparkSession
-    path = new_output_dir(spark, "references")
-    write_parquet(reduce(DataFrame.unionByName, [references(records[e], e) for e in LINKS]), path)
-    refs = spark.read.parquet(path)
+    refs = staged(reduce(DataFrame.unionByName, [references(records[e], e) for e in LINKS]), "references")
     known = reduce(DataFrame.unionByName, [df.select(F.lit(e).alias("target"), F.col("id").alias("ref")) for e, df in records.items()]).distinct()
     looked_up = refs.select("link", "target", "ref").distinct().join(known.withColumn("known", F.lit(True)), ["target", "ref"], "left")
     counts = looked_up.groupBy("link").agg(F.count("*").alias("ids"), F.count_if(F.col("known").isNull()).alias("missing_ids"))

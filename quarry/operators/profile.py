@@ -2,17 +2,19 @@
 
 Records are raw JSON lines with ``snapshot_partition``, ``path`` and
 ``line_no`` (read order is partition name, then path, then line number).
-Each line is parsed once into ``map<string, variant>``, which keeps every
-top-level key with its JSON type, and exploded to one row per key.  The
-profiles are grouped aggregations over those rows: a partial aggregate per
-task and one small shuffle on the key name, so only one row per field
-reaches the result however many records are profiled.
+Each line is parsed into ``map<string, variant>``, which keeps every top-level
+key with its JSON type, and exploded to one row per key; of a key repeated in
+a record the last value counts.  Numbers are parsed as text, so they are
+labelled and shown as written.  The profiles are grouped aggregations over
+those rows: a partial aggregate per task and one small shuffle on the key
+name, so only one row per field reaches the result however many records are
+profiled.
 
 Type labels: ``null``, ``bool``, ``int`` (a number written without fraction
 or exponent), ``float`` (other numbers), ``str``, ``dict``, ``list[empty]``,
 and for a non-empty list the labels of its first five elements:
 ``list[L]`` when they agree, else ``list[mixed:A,B,...]`` with the distinct
-labels sorted.  Nested lists are labelled recursively to a fixed depth.
+labels sorted.  Nested lists are labelled the same way at every depth.
 
 Inference ignores nulls: nothing left gives ``str``; any list or dict gives
 ``json``; only bool gives ``bool``; only int gives ``int``; int and float give
@@ -25,10 +27,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.catalog import Spec, spec_name_for
-from quarry.functions.jsontext import truncate_example
+from quarry.functions.jsontext import NUMBER_MARK, numbers_as_text, numbers_restored, truncate_example
 
-# How deep nested lists are labelled; deeper lists are labelled ``list``.
-LABEL_DEPTH = 4
 # Elements of a list that decide its label.
 LIST_HEAD = 5
 # The field that always gets its own group and the json type in generated specs.
@@ -43,66 +43,112 @@ def _let(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
-def _scalar_label(t: Column) -> Column:
-    """Label of a scalar from its variant type name."""
-    big_whole = t.rlike(r"^DECIMAL\((19|[2-9][0-9]|[1-9][0-9]{2,}),0\)$")
-    return (
-        F.when(t == "BOOLEAN", F.lit("bool"))
-        .when(t.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | big_whole, F.lit("int"))
-        .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), F.lit("float"))
-        .when(t == "STRING", F.lit("str"))
-        .otherwise(F.lower(t))
-    )
+def _number_label(text: Column) -> Column:
+    return F.when(text.rlike("[.eE]"), F.lit("float")).otherwise(F.lit("int"))
+
+
+def _scalar_label(v: Column) -> Column:
+    """Label of a variant that is neither null, object nor array; numbers come as marked text."""
+    text = F.try_variant_get(v, "$", "string")
+    return F.when(F.schema_of_variant(v) == "BOOLEAN", F.lit("bool")).when(text.startswith(NUMBER_MARK), _number_label(text)).otherwise(F.lit("str"))
 
 
 def _list_label(labels: Column) -> Column:
-    """Label of a non-empty list from the labels of its first elements."""
+    """Label of a list from the labels of its first elements."""
     return _let(
         F.array_sort(F.array_distinct(labels)),
-        lambda head: F.when(F.size(head) == 1, F.concat(F.lit("list["), F.get(head, 0), F.lit("]"))).otherwise(
+        lambda head: F.when(F.size(head) == 0, F.lit("list[empty]")).when(F.size(head) == 1, F.concat(F.lit("list["), F.get(head, 0), F.lit("]"))).otherwise(
             F.concat(F.lit("list[mixed:"), F.array_join(head, ","), F.lit("]"))
         ),
     )
 
 
-def json_label(v: Column, depth: int = LABEL_DEPTH) -> Column:
+def _nested_list_label(text: Column) -> Column:
+    """Label of a list from its JSON text, however deep lists nest in it.
+
+    The text is reduced to brackets and scalars and read from left to right.
+    ``open`` holds, for each list not yet closed, the labels of its first
+    elements; a closing bracket turns the innermost into an element of the next.
+    Objects are only counted, not looked into.
+    """
+    plain = F.regexp_replace(F.replace(text, F.lit("\\u0002"), F.lit("#")), r"\\.", "")
+    tokens = F.regexp_extract_all(plain, F.lit(r'"[^"]*+"|[\[\]{}]|[a-z]++'), F.lit(0))
+    none = F.array().cast("array<string>")
+
+    def state(objects: Column, lists: Column) -> Column:
+        return F.struct(objects.cast("int").alias("objects"), lists.alias("open"))
+
+    def put(lists: Column, label: Column) -> Column:
+        """``label`` added to the innermost list, unless that has enough to be labelled."""
+        last = F.element_at(lists, -1)
+        return F.when(F.size(last) >= LIST_HEAD, lists).otherwise(F.concat(F.slice(lists, 1, F.size(lists) - 1), F.array(F.array_append(last, label))))
+
+    def read(s: Column, token: Column) -> Column:
+        objects, lists = s["objects"], s["open"]
+        scalar = (
+            F.when(token.startswith('"#'), _number_label(token)).when(token.startswith('"'), F.lit("str")).when(token == "null", F.lit("null")).otherwise(F.lit("bool"))
+        )
+        return (
+            F.when(token == "{", state(objects + 1, lists))
+            .when(token == "}", state(objects - 1, F.when(objects == 1, put(lists, F.lit("dict"))).otherwise(lists)))
+            .when(objects > 0, s)
+            .when(token == "[", state(objects, F.array_append(lists, none)))
+            .when(token == "]", state(objects, put(F.slice(lists, 1, F.size(lists) - 1), _list_label(F.element_at(lists, -1)))))
+            .otherwise(state(objects, put(lists, scalar)))
+        )
+
+    return F.aggregate(tokens, state(F.lit(0), F.array(none)), read, lambda s: F.get(F.get(s["open"], 0), 0))
+
+
+def json_label(v: Column) -> Column:
     """The type label of a variant value (see the module docstring).
 
     Objects and arrays are recognised by shallow casts, so a large nested
-    value is never walked just to be labelled; each value is bound once, so
-    the expression grows linearly with ``depth``.
+    value is never walked just to be labelled.  Only lists inside lists are
+    read as a whole.
     """
-    is_obj = F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
-    items = F.try_variant_get(v, "$", "array<variant>")
-    if depth <= 0:
-        listed = F.lit("list")
-    else:
-        listed = _let(
-            items,
-            lambda it: F.when(F.size(it) == 0, F.lit("list[empty]")).otherwise(
-                _list_label(F.transform(F.slice(it, 1, LIST_HEAD), lambda e: json_label(e, depth - 1)))
-            ),
+
+    def label(value: Column, listed) -> Column:
+        items = F.try_variant_get(value, "$", "array<variant>")
+        return (
+            F.when(F.is_variant_null(value), F.lit("null"))
+            .when(F.try_variant_get(value, "$", "map<string,variant>").isNotNull(), F.lit("dict"))
+            .when(items.isNotNull(), listed(value, items))
+            .otherwise(_scalar_label(value))
         )
-    return (
-        F.when(F.is_variant_null(v), F.lit("null"))
-        .when(is_obj, F.lit("dict"))
-        .when(items.isNotNull(), listed)
-        .otherwise(_scalar_label(F.schema_of_variant(v)))
-    )
 
+    def inner(value: Column, items: Column) -> Column:
+        return _nested_list_label(F.to_json(value))
 
-def key_values(records: DataFrame, *, carry: tuple[str, ...] = ORDER, with_line: bool = False) -> DataFrame:
-    """One row per record and top-level key: ``carry`` columns, ``field`` and
-    ``value`` (variant), and the record's ``line`` when ``with_line``."""
-    present = [c for c in carry if c in records.columns] + (["line"] if with_line else [])
-    return records.select(
-        *present, F.explode(F.from_json(F.col("line"), "map<string,variant>")).alias("field", "value")
+    return label(v, lambda _, items: _list_label(F.transform(F.slice(items, 1, LIST_HEAD), lambda e: label(e, inner))))
+
+
+def _last_of_each_key(entries: Column) -> Column:
+    """Map entries without those whose key comes again later."""
+    keys = F.transform(entries, lambda e: e["key"])
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(
+        F.filter(entries, lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), e["key"]))
     )
 
 
-def labelled(records: DataFrame, *, carry: tuple[str, ...] = ORDER, with_line: bool = False) -> DataFrame:
-    """:func:`key_values` plus ``label`` and ``is_null``."""
-    kv = key_values(records, carry=carry, with_line=with_line)
+def key_values(records: DataFrame, *, carry: tuple[str, ...] = ORDER, with_text: bool = False) -> DataFrame:
+    """One row per record and top-level key: ``carry`` columns, ``field`` and ``value`` (variant, numbers as marked text).
+
+    ``with_text`` adds ``text``: a string as is, a number as written, other values as JSON with keys in their order.
+    """
+    present = [c for c in carry if c in records.columns]
+    line = records.select(*present, numbers_as_text(F.col("line")).alias("__line"))
+    entries = F.map_entries(F.from_json("__line", "map<string,variant>"))
+    if with_text:
+        texts = F.map_values(F.from_json("__line", "map<string,string>"))
+        entries = F.zip_with(entries, texts, lambda e, text: F.struct(e["key"].alias("key"), e["value"].alias("value"), text.alias("text")))
+    rows = line.select(*present, F.inline(_last_of_each_key(entries))).withColumnRenamed("key", "field")
+    return rows.withColumn("text", numbers_restored(F.col("text"))) if with_text else rows
+
+
+def labelled(records: DataFrame, *, carry: tuple[str, ...] = ORDER) -> DataFrame:
+    """:func:`key_values` with ``is_null`` and ``label`` in place of the value."""
+    kv = key_values(records, carry=carry)
     return kv.select(
         *[c for c in kv.columns if c != "value"],
         F.is_variant_null(F.col("value")).alias("is_null"),
@@ -148,30 +194,18 @@ def field_profile(records: DataFrame, width: int = 120) -> DataFrame:
     """Per top-level key: records having it (null included), null count and the
     first non-null value in read order, cut to ``width`` characters.
 
-    The aggregation carries only the read-order key of each field's first
-    non-null value; the few lines it names (one per field) are then fetched
-    with a join, so no record text travels through the shuffle.
+    One scan: the aggregation carries each field's first value, already cut,
+    behind its place in read order.
     """
-    rows = labelled(records, with_line=False)
-    order_cols = [c for c in ORDER if c in rows.columns]
-    agg = rows.groupBy("field").agg(
-        F.count(F.lit(1)).cast("bigint").alias("frequency"),
-        F.count_if(F.col("is_null")).cast("bigint").alias("null_count"),
-        F.min(F.when(~F.col("is_null"), F.struct(*[F.col(c) for c in order_cols]))).alias("__first"),
-    )
-    firsts = agg.where(F.col("__first").isNotNull()).select(
-        F.col("field").alias("__field"), F.col("__first.path").alias("__path"), F.col("__first.line_no").alias("__line_no")
-    )
-    found = records.select("path", "line_no", "line").join(
-        firsts, (F.col("path") == F.col("__path")) & (F.col("line_no") == F.col("__line_no"))
+    rows = key_values(records, with_text=True)
+    first = F.struct(*[F.col(c) for c in ORDER if c in rows.columns], truncate_example(F.col("text"), width).alias("example"))
+    is_null = F.is_variant_null(F.col("value"))
+    return (
+        rows.select("field", is_null.alias("is_null"), F.when(~is_null, first).alias("first"))
+        .groupBy("field")
+        .agg(F.count("*").alias("frequency"), F.count_if("is_null").alias("null_count"), F.min("first")["example"].alias("example"))
+        .orderBy("field")
     )
-    json_path = F.concat(F.lit("$['"), F.col("__field"), F.lit("']"))
-    examples = found.select(
-        F.col("__field").alias("field"), F.call_function("get_json_object", F.col("line"), json_path).alias("example")
-    ).dropDuplicates(["field"])
-    return agg.join(examples, "field", "left").select(
-        "field", "frequency", "null_count", truncate_example(F.col("example"), width).alias("example")
-    ).orderBy("field")
 
 
 def type_histogram(records: DataFrame) -> DataFrame:

@@ -16,17 +16,13 @@ from quarry.operators import ingest as I
 from quarry.operators import works as W
 from quarry.plans import derive_jobs as DJ
 from quarry.plans import ingest_jobs as IJ
-from quarry.session import new_output_dir
-from quarry.sources.sinks import write_parquet
+from quarry.sources.sinks import staged, write_parquet
 
 
 def stage_snapshot(lines: DataFrame, spec: Spec) -> DataFrame:
     """The snapshot ingested once: the spec's columns, ``path``, ``line_no`` and ``row``, a number unique to each row."""
-    spark = lines.sparkSession
-    path = new_output_dir(spark, "snapshot-works")
     typed = I.decode_records(lines, spec, keep=["path", "line_no"])
-    write_parquet(typed.withColumn("row", F.monotonically_increasing_id()), path)
-    return spark.read.parquet(path)
+    return staged(typed.withColumn("row", F.monotonically_increasing_id()), "snapshot-works")
 
 
 def renewals(works: DataFrame, snapshot: DataFrame) -> DataFrame:
@@ -69,8 +65,6 @@ def refresh_derived(works: DataFrame, snapshot: DataFrame, current_root: str, ou
     applied again changes nothing.
     """
     spark = works.sparkSession
-    path = new_output_dir(spark, "renewed-works")
-    write_parquet(renewals(works, snapshot), path)
-    renewed = spark.read.parquet(path)
+    renewed = staged(renewals(works, snapshot), "renewed-works")
     rows = IJ.run_concurrently(lambda name: refresh_table(spark, name, renewed, f"{current_root}/{name}", f"{output_root}/{name}"), W.DERIVED_TABLES)
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_removed bigint, rows_added bigint, rows_after bigint")

@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.session import new_output_dir
+
 
 @dataclass(frozen=True)
 class WriteStats:
@@ -73,3 +75,10 @@ def write_parquet(
     rows = int(obs.get.get("rows", 0) or 0)
     columns = len([c for c in df.columns if c not in partition_by]) + len(partition_by)
     return WriteStats(path, rows, columns, folder_bytes(spark, path), seconds)
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the session's shared folder and read back, for steps that use it several times."""
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -3,10 +3,12 @@
 import json
 import re
 from collections import Counter
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from quarry.functions.jsontext import coerce, decode_struct
 from quarry.plans import ingest_jobs as IJ
 
 
@@ -64,3 +66,13 @@ def test_instants_with_and_without_offsets(spark):
             assert got == [None if s is None else int((day + s) * 1e6) for s in (0, 9000, 9000.5, 9000, 1800, 10800, None, None, None, None)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_numbers_become_integers_only_if_whole(spark):
+    """Judged by the digits as written, with Python's decimals as the measure."""
+    written = "9007199254740993.0 1e-30 2019.00000000000000001 2019.0 1e3 -1.5e1 12e-1 120E-1 0.0 -0.0 0e5 0.00e-7 1.25E+2 9223372036854775807.0 9223372036854775808.0 1e18 1e19 1e400 0.5 100e-2 5.0e0".split()
+    rows = spark.createDataFrame([(i, f'{{"s": "7, 8.5", "n": {n}}}') for i, n in enumerate(written)], "i int, line string")
+    typed = rows.select("i", coerce(decode_struct(F.col("line"), ["n"])["n"], "int", F.col("line"), "n").alias("n"))
+    got = {written[r["i"]]: r["n"] for r in typed.collect()}
+    exact = {n: Decimal(n) for n in written}
+    assert got == {n: int(d) if d == d.to_integral_value() and abs(d) < 2**63 else None for n, d in exact.items()}
