@@ -25,10 +25,14 @@ ABSTRACT_ROWS_PER_FILE = 1_000_000
 
 
 def derive_table(works: DataFrame, name: str, output: str) -> WriteStats:
-    """Write one derived table; abstracts go out in parts of bounded size."""
+    """Write one derived table in place of the one at ``output``.
+
+    Abstracts go out in parts of bounded size, and the report counts those not null.
+    """
     df = W.derived_table(works, name)
-    per_file = ABSTRACT_ROWS_PER_FILE if name == "work_title_abstracts" else None
-    return write_parquet(df, output, max_records_per_file=per_file)
+    if name == "work_title_abstracts":
+        return write_parquet(df, output, max_records_per_file=ABSTRACT_ROWS_PER_FILE, count_values=["abstract"])
+    return write_parquet(df, output)
 
 
 def derive_all(works: DataFrame, root: str) -> list[tuple[str, int]]:

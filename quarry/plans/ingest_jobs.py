@@ -30,7 +30,7 @@ from quarry.session import new_output_dir
 from quarry.sources import outputs
 from quarry.sources import snapshot as S
 from quarry.sources.outputs import PARTITION_COL
-from quarry.sources.sinks import WriteStats, write_parquet
+from quarry.sources.sinks import WriteStats, staged, write_parquet
 
 
 # ---------------------------------------------------------------- building blocks
@@ -47,6 +47,21 @@ def run_concurrently(fn, items, max_jobs: int = 8) -> list:
         return list(pool.map(fn, items))
 
 
+def chosen_lines(lines: DataFrame, limit: int, spread: bool) -> DataFrame:
+    """The lines to decode.  A limit gathers them in one task, so they are dealt out again whatever the input's splits."""
+    if limit:
+        chosen = I.limit_records(lines, limit)
+        return chosen.repartition(lines.sparkSession.sparkContext.defaultParallelism) if spread else chosen
+    return I.spread_small_input(lines) if spread else lines
+
+
+def chosen_partition_lines(lines: DataFrame, limit: int, spread: bool) -> DataFrame:
+    """The same for a limit per partition, whose ranking leaves the lines dealt over the shuffle's tasks."""
+    if limit:
+        return I.limit_per_partition(lines, limit, partition_col=PARTITION_COL)
+    return I.spread_small_input(lines, "path") if spread else lines
+
+
 def ingest_table(
     lines: DataFrame,
     spec: Spec,
@@ -64,8 +79,7 @@ def ingest_table(
     repartitioned before decoding (see :func:`~quarry.operators.ingest.spread_small_input`).
     """
     catalog.validate(spec)
-    chosen = I.limit_records(lines, limit)
-    typed = I.decode_records(I.spread_small_input(chosen) if spread else chosen, spec)
+    typed = I.decode_records(chosen_lines(lines, limit, spread), spec)
     return write_parquet(typed, output, max_records_per_file=max_records_per_file)
 
 
@@ -88,9 +102,7 @@ def ingest_partitioned(
     keeps the other folders of ``output``.
     """
     catalog.validate(spec)
-    chosen = I.limit_per_partition(lines, limit_per_partition, partition_col=PARTITION_COL)
-    chosen = I.spread_small_input(chosen, "path") if spread else chosen
-    typed = I.decode_records(chosen, spec, keep=[PARTITION_COL])
+    typed = I.decode_records(chosen_partition_lines(lines, limit_per_partition, spread), spec, keep=[PARTITION_COL])
     ordered = typed.select(*spec.names, PARTITION_COL)
     return write_parquet(
         ordered, output, partition_by=[PARTITION_COL], dynamic_overwrite=not replace_all
@@ -158,13 +170,14 @@ def works_partition_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.select_partitioned(T.lines(spark, data_dir, "work_lines"), "works")
 
 
-def ingest_works(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_works(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Convert the raw works snapshot into one typed table under ``WORKS_SCHEMA``.
 
-    Returns the written table as scalar columns plus ``json_fields``.
+    The table at ``output`` is replaced; without a path it goes to a new
+    folder.  Returns the written table as scalar columns plus ``json_fields``.
     """
     spec = T.spec(spark, data_dir, "WORKS_SCHEMA")
-    out = new_output_dir(spark, "works")
+    out = output or new_output_dir(spark, "works")
     ingest_table(works_lines(spark, data_dir), spec, out)
     return I.scalars_and_json_map(spark.read.parquet(out), spec)
 
@@ -177,10 +190,10 @@ def ingest_works_limit(spark: SparkSession, data_dir: str, n: int = 0) -> DataFr
     return I.scalars_and_json_map(spark.read.parquet(out), spec)
 
 
-def ingest_works_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One output per works partition, read back together with ``snapshot_partition``."""
+def ingest_works_partitioned(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """One output per works partition, read back together with ``snapshot_partition``; replaces ``output`` if given."""
     spec = T.spec(spark, data_dir, "WORKS_SCHEMA")
-    out = new_output_dir(spark, "works-partitioned")
+    out = output or new_output_dir(spark, "works-partitioned")
     ingest_partitioned(works_partition_lines(spark, data_dir), spec, out)
     return I.scalars_and_json_map(read_partitioned(spark, spec, out), spec, extra=[PARTITION_COL])
 
@@ -468,16 +481,17 @@ def latest_versions(table: DataFrame, snapshot: DataFrame, spec: Spec) -> DataFr
     return best.select(*[F.col(f"w.{c}").alias(c) for c in cols], F.col("w.origin").alias("origin"))
 
 
-def latest_work_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_work_versions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the new works snapshot into the works table, one current row per id.
 
-    The merged table (the spec's columns plus ``origin``) is written to a new
-    folder and returned as scalar columns, ``json_fields`` and ``origin``.
+    The merged table has exactly the spec's columns and replaces the one at
+    ``output``, or goes to a new folder.  It is returned as scalar columns and
+    ``json_fields``, with the ``origin`` of each row.
     """
     spec = T.spec(spark, data_dir, "WORKS_SCHEMA")
     lines = works_lines(spark, data_dir).withColumn(PARTITION_COL, S.partition_segment(F.col("path")))
     snapshot = I.decode_records(I.spread_small_input(lines), spec, keep=[PARTITION_COL, "path", "line_no"])
-    merged = latest_versions(T.works(spark, data_dir), snapshot, spec)
-    out = new_output_dir(spark, "works-latest")
-    write_parquet(merged, out)
-    return I.scalars_and_json_map(spark.read.parquet(out), spec, extra=["origin"])
+    merged = staged(latest_versions(T.works(spark, data_dir), snapshot, spec), "works-merged")
+    out = output or new_output_dir(spark, "works-latest")
+    write_parquet(merged.select(*spec.names), out)
+    return I.scalars_and_json_map(merged, spec, extra=["origin"])

@@ -8,9 +8,10 @@ of the output folder, so no statistic costs a second pass over the data.
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +19,19 @@ from pyspark.sql import functions as F
 from quarry.session import new_output_dir
 
 
+log = logging.getLogger(__name__)
+
+
 @dataclass(frozen=True)
 class WriteStats:
+    """The report of one write; ``values`` counts the non-null values of chosen columns."""
+
     path: str
     rows: int
     columns: int
     bytes: int
     seconds: float
+    values: dict[str, int] = field(default_factory=dict)
 
 
 def folder_bytes(spark: SparkSession, path: str) -> int:
@@ -51,8 +58,9 @@ def write_parquet(
     partition_by: Sequence[str] = (),
     max_records_per_file: int | None = None,
     dynamic_overwrite: bool = False,
+    count_values: Sequence[str] = (),
 ) -> WriteStats:
-    """Write ``df`` as Parquet and report rows, columns, bytes and seconds.
+    """Write ``df`` as Parquet, and return and log rows, columns, bytes and seconds.
 
     ``partition_by`` writes one folder per value, readable together as one
     table.  ``dynamic_overwrite`` replaces only the partitions present in
@@ -61,7 +69,7 @@ def write_parquet(
     """
     spark = df.sparkSession
     obs = Observation("quarry_write")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), *[F.count(c).alias(c) for c in count_values])
     writer = observed.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -74,7 +82,9 @@ def write_parquet(
     seconds = time.perf_counter() - start
     rows = int(obs.get.get("rows", 0) or 0)
     columns = len([c for c in df.columns if c not in partition_by]) + len(partition_by)
-    return WriteStats(path, rows, columns, folder_bytes(spark, path), seconds)
+    stats = WriteStats(path, rows, columns, folder_bytes(spark, path), seconds, {c: int(obs.get.get(c, 0) or 0) for c in count_values})
+    log.info("wrote %s", stats)
+    return stats
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
