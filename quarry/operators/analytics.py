@@ -217,6 +217,38 @@ def author_impact(affiliations: DataFrame, works: DataFrame) -> DataFrame:
     )
 
 
+def top_cited_bounds(papers: DataFrame, share_of: int = 10) -> DataFrame:
+    """``(publication_year, primary_field_id, bound)``: citations from which a paper is among the top 1/``share_of``.
+
+    Fewer than that share of the group's papers have more citations than
+    ``bound``.  Ranks come from the number of papers per citation count, so a
+    field's papers are never sorted in one task.
+    """
+    group = ["publication_year", "primary_field_id"]
+    counts = papers.groupBy(*group, "citations").agg(F.count("*").alias("n"))
+    every = Window.partitionBy(*group)
+    more = F.coalesce(F.sum("n").over(every.orderBy(F.desc("citations")).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ranked = counts.select(*group, "citations", more.alias("more"), F.sum("n").over(every).alias("total"))
+    return ranked.where(F.col("more") * share_of < F.col("total")).groupBy(*group).agg(F.min("citations").alias("bound"))
+
+
+def institution_top_cited_share(work_base: DataFrame, affiliations: DataFrame) -> DataFrame:
+    """What share of each institution's papers is among the 10% most cited of their field and year.
+
+    A paper of k institutions counts 1/k for each in ``credit`` and ``top_credit``.
+    """
+    group = ["publication_year", "primary_field_id"]
+    papers = work_base.dropna(subset=["work_id", *group]).groupBy("work_id", *group).agg(F.coalesce(F.max("cited_by_count"), F.lit(0)).alias("citations"))
+    top = F.col("citations") >= F.col("bound")
+    rated = papers.join(top_cited_bounds(papers), group).select("work_id", top.alias("top"))
+    institutions = affiliations.where("institution_id is not null").groupBy("work_id").agg(F.collect_set("institution_id").alias("ids"))  # those of one paper
+    parts = rated.join(institutions, "work_id").select("top", (1 / F.size("ids")).alias("part"), F.explode("ids").alias("institution_id"))
+    sums = parts.groupBy("institution_id").agg(
+        F.count("*").alias("papers"), F.sum("part").alias("credit"), F.count_if("top").alias("top_papers"), F.coalesce(F.sum(F.when(F.col("top"), F.col("part"))), F.lit(0.0)).alias("top_credit")
+    )
+    return sums.withColumn("top_share", F.col("top_credit") / F.col("credit"))
+
+
 def institution_country_year_works(affiliations: DataFrame) -> DataFrame:
     """Distinct works per institution country and publication year."""
     rows = affiliations.where(F.col("institution_id").isNotNull())

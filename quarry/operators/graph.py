@@ -115,3 +115,39 @@ def connected_components(nodes: DataFrame, edges: DataFrame, *, max_rounds: int
     return nodes.select("id").distinct().join(component_labels(edges, max_rounds=max_rounds), "id", "left").select(
         "id", F.coalesce(F.col("component"), F.col("id")).alias("component")
     )
+
+
+#: Edge weights are whole numbers of this scale, so their sums do not depend on the order of adding.
+WEIGHT = 1_000_000
+
+
+def communities(edges: DataFrame, *, max_rounds: int = 40) -> DataFrame:
+    """Groups of densely linked nodes: ``(id, community)``, named by their smallest member.
+
+    Label propagation: every node starts as its own group and takes the group
+    that its neighbours favour most.  A link weighs less the more links its
+    ends have, so that a work cited by everyone does not draw all works into
+    one group.  Half of the nodes, chosen by hash, may move in a round, because
+    neighbours that move at once would swap groups for ever.  It ends when no
+    node prefers another group, or after ``max_rounds``.  Equal edges give
+    equal groups in any order and partitioning.
+
+    ``edges`` has ``(u, v)`` pairs in either direction.
+    """
+    pairs = edges.where("u <> v").select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
+    both = _cut(pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v"))))
+    degrees = both.groupBy("u").agg(F.count("*").alias("n"))
+    weighted = both.join(degrees.withColumnRenamed("n", "n_u"), "u").join(degrees.select(F.col("u").alias("v"), F.col("n").alias("n_v")), "v")
+    links = _cut(weighted.select("u", "v", F.ceil(WEIGHT / F.sqrt(F.col("n_u") * F.col("n_v"))).alias("weight")))
+    groups = _cut(degrees.select(F.col("u").alias("id"), F.col("u").alias("community")))
+    for turn in range(max_rounds):
+        offers = links.join(groups.select(F.col("id").alias("v"), F.col("community").alias("offer")), "v").groupBy(F.col("u").alias("id"), "offer").agg(F.sum("weight").alias("weight"))
+        favour = F.struct("weight", F.col("offer") == F.col("community"), F.xxhash64("offer"), "offer")
+        best = offers.join(groups, "id").groupBy("id", "community").agg(F.max(favour)["offer"].alias("best"))
+        may_move = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(2)) == 0
+        moved = _cut(best.select("id", F.when(may_move, F.col("best")).otherwise(F.col("community")).alias("community"), (F.col("best") != F.col("community")).alias("restless")))
+        groups = moved.select("id", "community")
+        if moved.where("restless").isEmpty():
+            break
+    names = groups.groupBy("community").agg(F.min("id").alias("name"))
+    return groups.join(names, "community").select("id", F.col("name").alias("community"))

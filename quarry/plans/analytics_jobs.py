@@ -229,3 +229,23 @@ def updated_date_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.file_inventory(T.table(spark, data_dir, "snapshot_files"))
+
+
+def institution_top_cited_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each institution's share of papers among the most cited of their field and year."""
+    works = _works(spark, data_dir)
+    return A.institution_top_cited_share(W.work_base(works), W.work_author_affiliations(works))
+
+
+def citation_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Research areas: works grouped by whom they cite, with the size of each group.
+
+    Cited works that the table lacks take part, because two works that cite
+    the same ones belong together; only works of the table are returned.
+    """
+    works = _works(spark, data_dir)
+    edges = W.work_referenced_works(works).where("work_id is not null and referenced_work_id is not null")
+    found = G.communities(edges.select(F.col("work_id").alias("u"), F.col("referenced_work_id").alias("v")))
+    members = found.join(works.select("id").distinct(), "id").select(F.col("id").alias("work_id"), F.col("community").alias("community_id"))
+    sizes = members.groupBy("community_id").agg(F.count("*").alias("community_size"))
+    return members.join(sizes, "community_id").select("work_id", "community_id", "community_size")
