@@ -142,7 +142,9 @@ def key_values(records: DataFrame, *, carry: tuple[str, ...] = ORDER, with_text:
     if with_text:
         texts = F.map_values(F.from_json("__line", "map<string,string>"))
         entries = F.zip_with(entries, texts, lambda e, text: F.struct(e["key"].alias("key"), e["value"].alias("value"), text.alias("text")))
-    rows = line.select(*present, F.inline(_last_of_each_key(entries))).withColumnRenamed("key", "field")
+    # A column of their own, so that looking for repeated keys does not parse the line again.
+    parsed = line.select(*present, entries.alias("__entries"))
+    rows = parsed.select(*present, F.inline(_last_of_each_key(F.col("__entries")))).withColumnRenamed("key", "field")
     return rows.withColumn("text", numbers_restored(F.col("text"))) if with_text else rows
 
 
