@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.session import shared_dir
+from quarry.sources.sinks import staged
 
 DAMPING = 0.85
 
@@ -135,17 +136,18 @@ def communities(edges: DataFrame, *, max_rounds: int = 40) -> DataFrame:
     ``edges`` has ``(u, v)`` pairs in either direction.
     """
     pairs = edges.where("u <> v").select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
-    both = _cut(pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v"))))
+    both = staged(pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v"))), "community-links")
     degrees = both.groupBy("u").agg(F.count("*").alias("n"))
     weighted = both.join(degrees.withColumnRenamed("n", "n_u"), "u").join(degrees.select(F.col("u").alias("v"), F.col("n").alias("n_v")), "v")
-    links = _cut(weighted.select("u", "v", F.ceil(WEIGHT / F.sqrt(F.col("n_u") * F.col("n_v"))).alias("weight")))
-    groups = _cut(degrees.select(F.col("u").alias("id"), F.col("u").alias("community")))
+    links = staged(weighted.select("u", "v", F.ceil(WEIGHT / F.sqrt(F.col("n_u") * F.col("n_v"))).alias("weight")), "community-weights")
+    # Written tables, since a checkpoint hands on what the optimizer inferred and that would grow with every round.
+    groups = staged(degrees.select(F.col("u").alias("id"), F.col("u").alias("community")), "communities")
     for turn in range(max_rounds):
         offers = links.join(groups.select(F.col("id").alias("v"), F.col("community").alias("offer")), "v").groupBy(F.col("u").alias("id"), "offer").agg(F.sum("weight").alias("weight"))
         favour = F.struct("weight", F.col("offer") == F.col("community"), F.xxhash64("offer"), "offer")
         best = offers.join(groups, "id").groupBy("id", "community").agg(F.max(favour)["offer"].alias("best"))
         may_move = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(2)) == 0
-        moved = _cut(best.select("id", F.when(may_move, F.col("best")).otherwise(F.col("community")).alias("community"), (F.col("best") != F.col("community")).alias("restless")))
+        moved = staged(best.select("id", F.when(may_move, F.col("best")).otherwise(F.col("community")).alias("community"), (F.col("best") != F.col("community")).alias("restless")), "communities")
         groups = moved.select("id", "community")
         if moved.where("restless").isEmpty():
             break
