@@ -126,9 +126,9 @@ def communities(edges: DataFrame, *, max_rounds: int = 40) -> DataFrame:
     """Groups of densely linked nodes: ``(id, community)``, named by their smallest member.
 
     Label propagation: every node starts as its own group and takes the group
-    that its neighbours favour most.  A link weighs less the more links its
-    ends have, so that a work cited by everyone does not draw all works into
-    one group.  Half of the nodes, chosen by hash, may move in a round, because
+    that its neighbours favour most, beyond what chance would give: a group's
+    share of all links is taken off, so that large groups do not draw in the
+    rest.  A link weighs less the more links its ends have.  Half of the nodes, chosen by hash, may move in a round, because
     neighbours that move at once would swap groups for ever.  It ends when no
     node prefers another group, or after ``max_rounds``.  Equal edges give
     equal groups in any order and partitioning.
@@ -140,12 +140,19 @@ def communities(edges: DataFrame, *, max_rounds: int = 40) -> DataFrame:
     degrees = both.groupBy("u").agg(F.count("*").alias("n"))
     weighted = both.join(degrees.withColumnRenamed("n", "n_u"), "u").join(degrees.select(F.col("u").alias("v"), F.col("n").alias("n_v")), "v")
     links = staged(weighted.select("u", "v", F.ceil(WEIGHT / F.sqrt(F.col("n_u") * F.col("n_v"))).alias("weight")), "community-weights")
+    strengths = staged(links.groupBy(F.col("u").alias("id")).agg(F.sum("weight").alias("strength")), "community-strengths")
+    total = strengths.agg(F.sum("strength")).first()[0] or 1
     # Written tables, since a checkpoint hands on what the optimizer inferred and that would grow with every round.
     groups = staged(degrees.select(F.col("u").alias("id"), F.col("u").alias("community")), "communities")
     for turn in range(max_rounds):
         offers = links.join(groups.select(F.col("id").alias("v"), F.col("community").alias("offer")), "v").groupBy(F.col("u").alias("id"), "offer").agg(F.sum("weight").alias("weight"))
-        favour = F.struct("weight", F.col("offer") == F.col("community"), F.xxhash64("offer"), "offer")
-        best = offers.join(groups, "id").groupBy("id", "community").agg(F.max(favour)["offer"].alias("best"))
+        own = groups.join(strengths, "id")
+        sizes = own.groupBy(F.col("community").alias("offer")).agg(F.sum("strength").alias("size"))
+        stays = own.select("id", F.col("community").alias("offer"), F.lit(0).cast("long").alias("weight"))  # the own group counts also without links to it
+        rated = offers.unionByName(stays).groupBy("id", "offer").agg(F.sum("weight").alias("weight")).join(own, "id").join(sizes, "offer")
+        others = F.col("size") - F.when(F.col("offer") == F.col("community"), F.col("strength")).otherwise(F.lit(0))
+        favour = F.struct((F.col("weight") - F.col("strength").cast("double") * others / total).alias("gain"), F.col("offer") == F.col("community"), F.xxhash64("offer"), "offer")
+        best = rated.groupBy("id", "community").agg(F.max(favour)["offer"].alias("best"))
         may_move = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(2)) == 0
         moved = staged(best.select("id", F.when(may_move, F.col("best")).otherwise(F.col("community")).alias("community"), (F.col("best") != F.col("community")).alias("restless")), "communities")
         groups = moved.select("id", "community")
