@@ -146,7 +146,10 @@ def test_targets_stop_at_three_times_the_source(spark):
 def test_language_of_held_out_texts(spark, docs, empty):
     alphabet = {"aa": "bacado fami goru", "bb": "zexy wiqu jokyv"}
     rng = np.random.default_rng(5)
-    make = lambda lang: " ".join("".join(rng.permutation(alphabet[lang].split())) for _ in range(20))
+
+    def make(lang):
+        return " ".join("".join(rng.permutation(alphabet[lang].split())) for _ in range(20))
+
     rows = [(i, make(lang), lang, "", 0, "", 0) for i in range(40) for lang in alphabet]
     table = spark.createDataFrame(rows, SCHEMA)
     found = language.identify(table.where("doc_id >= 30"), language.learn_profiles(table.where("doc_id < 30"))).select("row.lang", "lang_pred", "score").collect()
