@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,21 +37,27 @@ def share_package(spark: SparkSession) -> None:
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet and read back.
 
-    Later steps neither recompute it nor depend on the executors that made it.
+    Later steps neither recompute it nor depend on the executors that made it,
+    so the shuffle files behind it are freed at once.
     """
     spark = df.sparkSession
     path = f"{scratch_dir(spark, name)}/table"
-    df.write.option("compression", "zstd").parquet(path)
+    with _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
-def small_batches(spark: SparkSession, rows: int = 500) -> Iterator[None]:
-    """While this holds, Python workers get whole texts in batches of at most ``rows``, which bounds their memory."""
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+def _setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """While this holds, the session's setting ``name`` is ``value``."""
     before = spark.conf.get(name)
-    spark.conf.set(name, rows)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
         spark.conf.set(name, before)
+
+
+def small_batches(spark: SparkSession, rows: int = 500) -> AbstractContextManager[None]:
+    """While this holds, Python workers get whole texts in batches of at most ``rows``, which bounds their memory."""
+    return _setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", rows)

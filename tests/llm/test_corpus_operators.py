@@ -234,6 +234,35 @@ def test_repeated_passages(docs, empty):
     assert repeated_passages.remove_repeated_passages(empty).count() == 0
 
 
+def test_repeated_passages_in_every_context(spark, docs, monkeypatch):
+    """Few different words, so that windows recur in many contexts, within texts too; ids are repeated and missing."""
+    monkeypatch.setattr(repeated_passages, "PASSAGE_WINDOWS", 7)
+    rng = np.random.default_rng(5)
+    texts = [" ".join(rng.choice(["a", "bb", "c", "é"], rng.integers(0, 60))) for _ in range(60)]
+    texts += [texts[3], texts[3] + "\n", "c " + texts[7], texts[9] + " " + texts[9]]
+    rows = [(i, t) for i, t in enumerate(texts)]
+    got = {r.doc_id: (r.n_removed, r.kept_sha256) for r in repeated_passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), window=6, phrase=3).collect()}
+    seen, want = set(), {}
+    for i, text in rows:
+        words, drop = text.split(), set()
+        for k in range(len(words) - 5):
+            run = tuple(words[k : k + 6])
+            drop.update(range(k, k + 6) if run in seen else ())
+            seen.add(run)
+        want[i] = len(drop), hashlib.sha256(" ".join(w for k, w in enumerate(words) if k not in drop).encode()).hexdigest()
+    assert got == want
+
+    same = prose(8, 40)
+    known = {f"{text} {i}": ((True, i, 0, 0), 41) for i, text in enumerate([same] * 9)}
+    monkeypatch.setattr(repeated_passages, "AUTOMATON_CHARS", len(same))
+    several = list(repeated_passages._automata(known))
+    assert len(several) > 3 and sum(map(len, several)) == len(known)
+
+    odd = spark.createDataFrame([(None, same), (None, same), (4, same), (4, same), (4, None)], "doc_id long, text string")
+    left = repeated_passages.remove_repeated_passages(odd).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in left) == [(0, 40, 0), (0, 40, 40), (4, 0, 0), (4, 40, 40), (4, 40, 40)]
+
+
 def test_fingerprints_and_next_document(spark, docs):
     from pyspark.sql import functions as F
 
