@@ -88,7 +88,8 @@ def _candidates(rows: DataFrame, window: int, phrase: int) -> DataFrame:
         for _, _, hashes, bounds in word_hashes(bodies):
             for a, b in zip(bounds[:-1], bounds[1:]):
                 at, named = named_phrases(hashes[a:b], window, phrase)
-                here = np.flatnonzero(np.isin(named, recurring)[at]) if len(at) and len(recurring) else np.empty(0, "i8")
+                named = named[at] if len(at) and len(recurring) else named[:0]
+                here = np.flatnonzero(recurring[np.searchsorted(recurring[:-1], named)] == named) if len(named) else at[:0]
                 sizes.append(b - a)
                 starts.append(here.astype("i4"))
                 keys.append(run_hashes(hashes[a:b], window)[here].astype("i8") if len(here) else np.empty(0, "i8"))
@@ -103,16 +104,26 @@ def _candidates(rows: DataFrame, window: int, phrase: int) -> DataFrame:
     return staged(marked.withColumn("row", F.monotonically_increasing_id()), "passage-windows")
 
 
-def _origins(marked: DataFrame) -> DataFrame:
+def _origins(marked: DataFrame, window: int) -> DataFrame:
     """Passages that occur again: ``shard`` of the later text, and ``row``, ``at`` and ``windows`` of the earliest."""
-    windows = marked.where("words is not null").select("shard", "doc_id", "row", F.inline(F.arrays_zip("starts", "keys"))).toDF("shard", "doc_id", "row", "start", "key")
+    texts = marked.where("words is not null")
+    # A whole text that occurs before needs no search: its passages are those of its first copy.
+    first_copy = staged(texts.groupBy("sha256").agg(F.min(F.struct("doc_id", "row")).alias("first")).select("sha256", F.col("first.row").alias("from_row")), "passage-texts")
+    copies = texts.select("shard", "row", "n_words", "sha256").join(first_copy, "sha256").where("row != from_row")
+    copies = copies.select("shard", F.col("from_row").alias("row"), (F.col("n_words") - window).alias("last")).distinct()
+    copies = copies.select("shard", "row", "last", F.explode(F.sequence(F.lit(0).cast("long"), "last", F.lit(PASSAGE_WINDOWS).cast("long"))).alias("at"))
+    copies = copies.select("shard", "row", "at", F.least(F.lit(PASSAGE_WINDOWS), F.col("last") - F.col("at") + 1).alias("windows"))
+
+    texts = texts.join(first_copy.select(F.col("from_row").alias("row")), "row", "left_semi")
+    windows = texts.select("doc_id", "row", F.inline(F.arrays_zip("starts", "keys"))).toDF("doc_id", "row", "start", "key")
     first = windows.groupBy("key").agg(F.min(F.struct("doc_id", "row", "start")).alias("first"), F.count("*").alias("uses")).where("uses > 1")
-    later = windows.join(first.select("key", F.col("first.row").alias("from_row"), F.col("first.start").alias("from_start")), "key")
-    later = later.where((F.col("row") != F.col("from_row")) | (F.col("start") != F.col("from_start")))
+    first = staged(first.select("key", F.col("first.row").alias("from_row"), F.col("first.start").alias("from_start")), "passage-firsts")
+    later = windows.select("row", "start", "key").join(first, "key").where((F.col("row") != F.col("from_row")) | (F.col("start") != F.col("from_start")))
     # Windows of one text that keep step with their origin, by origin cell: at most PASSAGE_WINDOWS places each.
     cell = F.floor(F.col("from_start") / PASSAGE_WINDOWS)
-    places = later.groupBy("shard", "row", "from_row", (F.col("from_start") - F.col("start")).alias("step"), cell.alias("cell"))
-    places = places.agg(F.array_sort(F.collect_list("from_start")).alias("places")).select("shard", "from_row", "places")
+    places = later.groupBy("row", "from_row", (F.col("from_start") - F.col("start")).alias("step"), cell.alias("cell"))
+    places = places.agg(F.array_sort(F.collect_list("from_start")).alias("places"))
+    places = places.join(marked.select("row", "shard"), "row").select("shard", "from_row", "places")
 
     def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,12 +134,12 @@ def _origins(marked: DataFrame) -> DataFrame:
             index = pa.array(owner[fresh])
             yield pa.RecordBatch.from_arrays([batch.column(0).take(index), batch.column(1).take(index), pa.array(place[fresh]), pa.array(np.diff(np.append(fresh, len(place))))], names=["shard", "row", "at", "windows"])
 
-    return places.mapInArrow(join_up, "shard long, row long, at long, windows long").distinct()
+    return places.mapInArrow(join_up, "shard long, row long, at long, windows long").unionByName(copies).distinct()
 
 
 def _passages(marked: DataFrame, window: int) -> DataFrame:
     """``shard``, ``passage`` and where its text was read: ``doc_id``, ``row``, ``at``."""
-    origins = staged(_origins(marked), "passage-origins")
+    origins = staged(_origins(marked, window), "passage-origins")
     wanted = origins.select("row", "at", "windows").distinct().groupBy("row").agg(F.collect_list(F.struct("at", "windows")).alias("wanted"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

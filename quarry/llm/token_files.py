@@ -64,13 +64,13 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def token_starts(stored: DataFrame) -> DataFrame:
-    """``start`` of every stored row: the tokens of all rows before it, over all files in name order.
+    """``start`` of every stored row: the tokens of all rows before it, over all files by their smallest id.
 
     Reads only the counts unless ``stored`` carries more columns, which stay.
     """
-    files = stored.groupBy("file").agg(F.sum("n_tokens").alias("in_file"))
-    by_name = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
-    files = files.select("file", F.coalesce(F.sum("in_file").over(by_name), F.lit(0)).alias("before_file"))
+    files = stored.groupBy("file").agg(F.sum("n_tokens").alias("in_file"), F.min("doc_id").alias("first_id"))
+    by_id = Window.orderBy("first_id", "file").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
+    files = files.select("file", F.coalesce(F.sum("in_file").over(by_id), F.lit(0)).alias("before_file"))
     in_file = Window.partitionBy("file").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
     start = F.col("before_file") + F.coalesce(F.sum("n_tokens").over(in_file), F.lit(0))
     return stored.join(files, "file").withColumn("start", start).drop("before_file")

@@ -202,6 +202,11 @@ def test_token_files_round_trip(spark, docs, empty):
         start += len(ids)
 
 
+def test_token_starts_follow_ids_not_file_names(spark):
+    stored = spark.createDataFrame([("part-100000", 0, 7, 5), ("part-10001", 0, 1, 2), ("part-10001", 1, 2, 3)], "file string, row long, doc_id long, n_tokens int")
+    assert {r.doc_id: r.start for r in token_files.token_starts(stored).collect()} == {1: 0, 2: 2, 7: 5}
+
+
 def test_secrets(spark, docs):
     body = b"a1B2c3D4e5F6g7H8i9J0k1L2m3N4o5"  # invented tokens; the last digit of the second is wrong
     good = "ghp_" + (body + secret_scan.checksum62(body)).decode()
