@@ -409,20 +409,23 @@ _FOLDED = {c: c.casefold() for c in map(chr, range(0x110000)) if c.lower() == c
 
 def simple_fold(text: Column) -> Column:
     """Comparison key that ignores case, letter by letter: the sharp s stays one letter."""
-    return F.translate(F.lower(text), "".join(_FOLDED), "".join(_FOLDED.values()))
+    lower = F.lower(text)
+    folded = F.translate(lower, "".join(_FOLDED), "".join(_FOLDED.values()))
+    return F.when(F.octet_length(lower) == F.char_length(lower), lower).otherwise(folded)  # ASCII has none of these letters
 
 
 def abstract_term_search(abstracts: DataFrame, term: str) -> DataFrame:
-    """Works rows whose abstract has ``term`` as a space-separated token, ignoring case."""
+    """Works rows whose abstract has ``term`` as a space-separated token, ignoring case.
+
+    Rows without a match are dropped by ``explode`` and not by a filter, which
+    the optimizer would push down and so rebuild every abstract again for it.
+    """
     if not term or " " in term:
         raise ValueError("term must be one word without spaces")
-    target = simple_fold(F.lit(term))
-    hits = F.size(F.filter(F.split(F.col("abstract"), " "), lambda t: simple_fold(t) == target))
-    return (
-        abstracts.where(F.col("abstract").isNotNull())
-        .select("work_id", hits.cast("bigint").alias("occurrences"))
-        .where(F.col("occurrences") > 0)
-    )
+    words = abstracts.select("work_id", F.split(simple_fold(F.col("abstract")), " ").alias("words"))
+    hits = F.size("words") - F.size(F.array_remove("words", simple_fold(F.lit(term))))
+    found = F.filter(F.array(hits.cast("bigint")), lambda n: n > 0)
+    return words.select("work_id", F.explode(found).alias("occurrences"))
 
 
 def institution_root_works(works: DataFrame) -> DataFrame:
