@@ -8,10 +8,13 @@ lost executor recomputes at most a few rounds and the plan stays small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import shared_dir
+from quarry.session import new_output_dir, shared_dir
 from quarry.sources.sinks import staged
 
 DAMPING = 0.85
@@ -122,6 +125,42 @@ def connected_components(nodes: DataFrame, edges: DataFrame, *, max_rounds: int
 WEIGHT = 1_000_000
 
 
+@contextmanager
+def _bucketed(df: DataFrame, key: str) -> Iterator[DataFrame]:
+    """``df`` written in buckets of ``key``, so that joins on ``key`` need not shuffle it again.
+
+    Only tables of the catalog have buckets; the name is dropped at the end.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = new_output_dir(spark, "buckets")
+    name = f"quarry_{path.rsplit('-', 1)[1]}"
+    df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(name)
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def _preferred_groups(links: DataFrame, nodes: DataFrame, total: int, asked: Column) -> DataFrame:
+    """The ``nodes`` that ``asked`` selects, moved to the group they prefer; ``restless`` tells whether it is another one.
+
+    The links of these nodes meet the groups of their far ends, which bring
+    their sizes along, and travel once more to their near ends.  All that a
+    node weighs is then in one place.
+    """
+    sizes = nodes.groupBy("community").agg(F.sum("strength").alias("size"))
+    labels = nodes.select("node", "turns", "community").join(sizes, "community").select(F.col("node").alias("v"), "turns", F.col("community").alias("offer"), "size")
+    stays = labels.where(asked).select(F.col("v").alias("u"), "offer", "size", F.lit(0).cast("long").alias("weight"))  # the own group counts also without links to it
+    offers = links.where(asked).select("u", "v", "weight").join(labels.drop("turns"), "v").select("u", "offer", "size", "weight")
+    offers = offers.unionByName(stays).repartition("u").groupBy("u", "offer").agg(F.max("size").alias("size"), F.sum("weight").alias("weight"))
+    rated = offers.join(nodes.withColumnRenamed("node", "u"), "u")
+    others = F.col("size") - F.when(F.col("offer") == F.col("community"), F.col("strength")).otherwise(F.lit(0))
+    favour = F.struct((F.col("weight") - F.col("strength").cast("double") * others / total).alias("gain"), F.col("offer") == F.col("community"), "offer")
+    best = rated.groupBy("u").agg(F.max(favour)["offer"].alias("best"), *[F.first(c).alias(c) for c in ("turns", "strength", "community")])
+    return best.select(F.col("u").alias("node"), "turns", "strength", F.col("best").alias("community"), (F.col("best") != F.col("community")).alias("restless"))
+
+
 def communities(edges: DataFrame, *, max_rounds: int = 40) -> DataFrame:
     """Groups of densely linked nodes: ``(id, community)``, named by their smallest member.
 
@@ -135,28 +174,38 @@ def communities(edges: DataFrame, *, max_rounds: int = 40) -> DataFrame:
 
     ``edges`` has ``(u, v)`` pairs in either direction.
     """
-    pairs = edges.where("u <> v").select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
-    both = staged(pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v"))), "community-links")
+    pairs = staged(edges.where("u <> v").select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct(), "community-pairs")
+    # Rounds move numbers in place of ids. They rise with the ids' hashes, so that equal offers are settled alike in every run.
+    ids = pairs.select(F.explode(F.array("u", "v")).alias("id")).distinct().select("id", F.xxhash64("id").alias("hash"))
+    ids = staged(ids.repartitionByRange("hash", "id").sortWithinPartitions("hash", "id").select("id", F.monotonically_increasing_id().alias("node")), "community-ids")
+    for end in ("u", "v"):
+        pairs = pairs.join(ids.select(F.col("id").alias(end), F.col("node").alias(f"{end}_node")), end).drop(end).withColumnRenamed(f"{end}_node", end)
+    both = staged(pairs.select("u", "v").unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v"))), "community-links")
     degrees = both.groupBy("u").agg(F.count("*").alias("n"))
-    weighted = both.join(degrees.withColumnRenamed("n", "n_u"), "u").join(degrees.select(F.col("u").alias("v"), F.col("n").alias("n_v")), "v")
-    links = staged(weighted.select("u", "v", F.ceil(WEIGHT / F.sqrt(F.col("n_u") * F.col("n_v"))).alias("weight")), "community-weights")
-    strengths = staged(links.groupBy(F.col("u").alias("id")).agg(F.sum("weight").alias("strength")), "community-strengths")
-    total = strengths.agg(F.sum("strength")).first()[0] or 1
+    # One digit for each round: 0 where the node may move.
+    turns = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(max_rounds)), lambda turn: F.pmod(F.xxhash64("id", turn), F.lit(2)).cast("string")), "")
+    near = degrees.join(ids.select(F.col("node").alias("u"), turns.alias("turns")), "u").withColumnRenamed("n", "n_u")
+    weighted = both.join(near, "u").join(degrees.select(F.col("u").alias("v"), F.col("n").alias("n_v")), "v")
+    weighted = weighted.select("u", "v", "turns", F.ceil(WEIGHT / F.sqrt(F.col("n_u") * F.col("n_v"))).alias("weight"))
+    with _bucketed(weighted, "v") as links:
+        nodes = _settled(links, max_rounds)
+    nodes = nodes.join(ids, "node").select("id", "community")
+    names = nodes.groupBy("community").agg(F.min("id").alias("name"))
+    return nodes.join(names, "community").select("id", F.col("name").alias("community"))
+
+
+def _settled(links: DataFrame, max_rounds: int) -> DataFrame:
+    """The rounds of :func:`communities`: every ``node`` with its ``community``, both as numbers."""
     # Written tables, since a checkpoint hands on what the optimizer inferred and that would grow with every round.
-    groups = staged(degrees.select(F.col("u").alias("id"), F.col("u").alias("community")), "communities")
+    nodes = links.groupBy(F.col("u").alias("node"), "turns").agg(F.sum("weight").alias("strength"))
+    nodes = staged(nodes.select("node", "turns", "strength", F.col("node").alias("community")), "communities")
+    total = nodes.agg(F.sum("strength")).first()[0] or 1
     for turn in range(max_rounds):
-        offers = links.join(groups.select(F.col("id").alias("v"), F.col("community").alias("offer")), "v").groupBy(F.col("u").alias("id"), "offer").agg(F.sum("weight").alias("weight"))
-        own = groups.join(strengths, "id")
-        sizes = own.groupBy(F.col("community").alias("offer")).agg(F.sum("strength").alias("size"))
-        stays = own.select("id", F.col("community").alias("offer"), F.lit(0).cast("long").alias("weight"))  # the own group counts also without links to it
-        rated = offers.unionByName(stays).groupBy("id", "offer").agg(F.sum("weight").alias("weight")).join(own, "id").join(sizes, "offer")
-        others = F.col("size") - F.when(F.col("offer") == F.col("community"), F.col("strength")).otherwise(F.lit(0))
-        favour = F.struct((F.col("weight") - F.col("strength").cast("double") * others / total).alias("gain"), F.col("offer") == F.col("community"), F.xxhash64("offer"), "offer")
-        best = rated.groupBy("id", "community").agg(F.max(favour)["offer"].alias("best"))
-        may_move = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(2)) == 0
-        moved = staged(best.select("id", F.when(may_move, F.col("best")).otherwise(F.col("community")).alias("community"), (F.col("best") != F.col("community")).alias("restless")), "communities")
-        groups = moved.select("id", "community")
-        if moved.where("restless").isEmpty():
+        may_move = F.substring("turns", turn + 1, 1) == "0"
+        moved = _preferred_groups(links, nodes, total, may_move).unionByName(nodes.where(~may_move).withColumn("restless", F.lit(False)))
+        moved = staged(moved, "communities")
+        # The other half is asked only once this half is content.
+        if moved.where("restless").isEmpty() and _preferred_groups(links, nodes, total, ~may_move).where("restless").isEmpty():
             break
-    names = groups.groupBy("community").agg(F.min("id").alias("name"))
-    return groups.join(names, "community").select("id", F.col("name").alias("community"))
+        nodes = moved.drop("restless")
+    return nodes

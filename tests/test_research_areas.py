@@ -4,6 +4,8 @@ import random
 from collections import Counter, defaultdict
 from fractions import Fraction
 
+from pyspark.sql import functions as F
+
 from quarry.operators import analytics, graph
 from quarry.plans import analytics_jobs
 
@@ -72,3 +74,19 @@ def test_communities_of_the_works_table(spark, small_dir):
     rows = analytics_jobs.citation_communities(spark, small_dir).collect()
     sizes = Counter(r["community_id"] for r in rows)
     assert rows and len({r["work_id"] for r in rows}) == len(rows) and all(r["community_size"] == sizes[r["community_id"]] for r in rows)
+
+
+def test_a_round_of_communities_moves_links_once(spark):
+    links = spark.createDataFrame([(i, j, "01", 5) for i in range(6) for j in range(6) if i != j], "u long, v long, turns string, weight long")
+    nodes = links.groupBy(F.col("u").alias("node"), "turns").agg(F.sum("weight").alias("strength")).withColumn("community", F.col("node")).localCheckpoint()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        with graph._bucketed(links, "v") as stored:
+            moved = graph._preferred_groups(stored, nodes, 150, F.lit(True))
+            plan = moved._jdf.queryExecution().executedPlan().toString()
+            assert moved.count() == 6
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert sum("weight" in line or "u#" in line for line in shuffles) <= 2, plan  # the offers, and the nodes they are joined with
