@@ -6,12 +6,17 @@ import os
 import re
 import struct
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _MORE_SPACE = sorted({pair for c in map(chr, range(0x3001)) if c.isspace() for pair in (" " + c, c + " ")})
 _LETTER, _MARK = "A-Za-zÀ-ÖØ-öø-ÿ", r"!-&(-/:-@\[-`{-~"  # marks without the apostrophe, which may belong to a word
 _BORDER = re.compile(rf"(?<=[{_LETTER}])(?=[{_MARK}\n])|(?<=[{_MARK}])(?=[{_LETTER}\n])|(?<=\S\n)(?=\S)")
 #: Entries kept in each of a Python worker's two caches; at about 200 bytes each this bounds them to some 160 MB.
 CACHE_PIECES = 400_000
+_WORD = re.compile(f" ?[{_LETTER}]+").fullmatch
 _encoders: dict[str, "CachedEncoder"] = {}
 
 
@@ -23,7 +28,8 @@ class CachedEncoder:
     begins with that space.  So a text is cut there, each distinct piece is
     looked up, and the pieces' ids are joined.  New pieces are cut once more
     where a word meets a punctuation mark or a line break, which no such word
-    spans either, and only parts not seen before are encoded.
+    spans either, and only parts not seen before are encoded.  Plain words, most
+    of these parts, go straight to the tokenizer's BPE model.
     """
 
     def __init__(self, path: str):
@@ -34,36 +40,76 @@ class CachedEncoder:
         self.special_texts = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.pieces: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
+        # What the model is given for each letter of a plain word, and for the space before it.
+        letters = filter(re.compile(f"[{_LETTER}]").match, map(chr, range(256)))
+        self.given = str.maketrans({c: self._before_model(c) for c in letters} | {" ": self._before_model(" q")[:-1]})
+
+    def _before_model(self, text: str) -> str:
+        normalizer = self.tokenizer.normalizer
+        return self.tokenizer.pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)[-1][0]
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of plain words, which the tokenizer's model can cut without the steps before it."""
+        cut = self.tokenizer.model.tokenize
+        return [struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens]) for tokens in (cut(w.translate(self.given)) for w in words)]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [struct.pack(f"<{len(e)}I", *e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, new: list[str]) -> None:
-        cut = [_BORDER.split(piece) for piece in new]
-        unseen = list(set().union(*cut).difference(self.parts))
+        cut = [[piece] if _WORD(piece) else _BORDER.split(piece) for piece in new]
+        unseen = set().union(*cut).difference(self.parts)
+        words = [part for part in unseen if _WORD(part)]
+        self.parts.update(zip(words, self._encode_words(words)))
+        unseen = list(unseen.difference(words))
         for i in range(0, len(unseen), 2000):
             self.parts.update(zip(unseen[i : i + 2000], self._encode(unseen[i : i + 2000])))
         find = self.parts.__getitem__
         self.pieces.update((piece, find(parts[0]) if len(parts) == 1 else b"".join(map(find, parts))) for piece, parts in zip(new, cut))
 
-    def _cut_up(self, text: str) -> list[str]:
-        parts = _SINGLE_SPACE.split(text) if any(pair in text for pair in _MORE_SPACE) else text.split(" ")
-        return [parts[0], *[" " + p for p in parts[1:]]]
+    def _ids(self, pieces: list[str]) -> list[bytes]:
+        new = set(pieces).difference(self.pieces)
+        if new:
+            self._learn(list(new))
+        return list(map(self.pieces.__getitem__, pieces))
+
+    def _encode_plain(self, texts: list[str]) -> list[bytes]:
+        """Ids of texts whose every space stands alone: each distinct piece is looked up once for all of them."""
+        cut = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        offsets = cut.offsets.to_numpy()
+        words = cut.flatten().dictionary_encode()
+        which = words.indices.to_numpy().astype("i8")
+        which[offsets[:-1]] = len(words.dictionary) + np.arange(len(texts))  # a text's first piece has no space before it
+        found = self._ids([" " + w for w in words.dictionary.to_pylist()] + [t.split(" ", 1)[0] for t in texts])
+        ids = np.frombuffer(b"".join(found), "<u4")
+        lengths = np.array([len(f) // 4 for f in found])
+        first, n = (np.cumsum(lengths) - lengths)[which], lengths[which]
+        ends = np.cumsum(n)
+        data = ids[np.repeat(first - ends + n, n) + np.arange(ends[-1])]
+        at = np.concatenate([[0], ends[offsets[1:] - 1]])
+        return [data[a:b].tobytes() for a, b in zip(at[:-1], at[1:])]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        whole = [i for i, t in enumerate(texts) if any(s in t for s in self.special_texts)]
-        apart = dict(zip(whole, self._encode([texts[i] for i in whole]))) if whole else {}
-        out = []
-        for first in range(0, len(texts), 64):
-            for cache in (self.pieces, self.parts):
-                if len(cache) > CACHE_PIECES:
-                    cache.clear()
-            cut = [[] if i in apart else self._cut_up(texts[i]) for i in range(first, min(first + 64, len(texts)))]
-            new = set().union(*cut).difference(self.pieces)
-            if new:
-                self._learn(list(new))
-            find = self.pieces.__getitem__
-            out += [apart[i] if i in apart else b"".join(map(find, parts)) for i, parts in enumerate(cut, first)]
+        out: list[bytes] = [b""] * len(texts)
+        whole, spaced, plain = [], [], []
+        for i, text in enumerate(texts):
+            kind = whole if any(s in text for s in self.special_texts) else spaced if any(pair in text for pair in _MORE_SPACE) else plain
+            kind.append(i)
+        for i, ids in zip(whole, self._encode([texts[i] for i in whole]) if whole else ()):
+            out[i] = ids
+        for group, size in ((spaced, 64), (plain, 500)):
+            for at in range(0, len(group), size):
+                for cache in (self.pieces, self.parts):
+                    if len(cache) > CACHE_PIECES:
+                        cache.clear()
+                some = group[at : at + size]
+                if group is plain:
+                    encoded = self._encode_plain([texts[i] for i in some])
+                else:
+                    cut = [_SINGLE_SPACE.split(texts[i]) for i in some]
+                    encoded = [b"".join(self._ids([parts[0], *[" " + p for p in parts[1:]]])) for parts in cut]
+                for i, ids in zip(some, encoded):
+                    out[i] = ids
         return out
 
 
