@@ -1,35 +1,80 @@
-"""Encoding texts with a public tokenizer file, caching the pieces between spaces."""
+"""Encoding texts with a public tokenizer file, looking up the parts that no token spans."""
 
 from __future__ import annotations
 
 import os
 import re
 import struct
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-_MORE_SPACE = sorted({pair for c in map(chr, range(0x3001)) if c.isspace() for pair in (" " + c, c + " ")})
-_LETTER, _MARK = "A-Za-zÀ-ÖØ-öø-ÿ", r"!-&(-/:-@\[-`{-~"  # marks without the apostrophe, which may belong to a word
-_BORDER = re.compile(rf"(?<=[{_LETTER}])(?=[{_MARK}\n])|(?<=[{_MARK}])(?=[{_LETTER}\n])|(?<=\S\n)(?=\S)")
-#: Entries kept in each of a Python worker's two caches; at about 200 bytes each this bounds them to some 160 MB.
-CACHE_PIECES = 400_000
+#: Entries kept in a Python worker's cache; at about 200 bytes each this bounds it to some 80 MB.
+CACHE_PARTS = 400_000
+#: Longer parts are rare and seldom come again, so they are not kept.
+CACHED_LENGTH = 60
+#: Texts are encoded together up to about so many bytes, which bounds the memory for it.
+SLICE_BYTES = 2 << 20
+_LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
 _WORD = re.compile(f" ?[{_LETTER}]+").fullmatch
+
+# Kinds of characters, told by their bytes.  Those below _A_LETTER are white space.
+_SPACE, _WHITE, _NEWLINE, _A_LETTER, _DIGIT, _MARK, _OTHER = range(7)
+_KINDS = np.full(256, _OTHER, "u1")
+for _code in range(128):
+    _char = chr(_code)
+    if _char.isspace():
+        _KINDS[_code] = {" ": _SPACE, "\n": _NEWLINE}.get(_char, _WHITE)
+    elif _char.isalnum():
+        _KINDS[_code] = _DIGIT if _char.isdigit() else _A_LETTER
+    elif "!" <= _char <= "~" and _char != "'":  # an apostrophe may belong to a word
+        _KINDS[_code] = _MARK
+_WIDE_SPACES = [c.encode() for c in map(chr, range(128, 0x3001)) if c.isspace()]
+
+
+def _cuts() -> np.ndarray:
+    """For three neighbours' kinds, as the digits of a base-8 number: 1 to cut before the middle one, 2 after it."""
+    cuts = np.zeros(512, "u1")
+    for before, here, after in np.ndindex(7, 7, 7):
+        apart = before in (_A_LETTER, _DIGIT, _MARK) and here in (_A_LETTER, _DIGIT, _MARK, _NEWLINE) and before != here
+        alone = before >= _A_LETTER and after >= _A_LETTER
+        cuts[before * 64 + here * 8 + after] = (apart or (alone and here == _SPACE)) + 2 * (alone and here == _NEWLINE)
+    return cuts
+
+
+_CUTS = _cuts()
 _encoders: dict[str, "CachedEncoder"] = {}
 
 
+def _kinds(data: np.ndarray) -> np.ndarray:
+    """The kind of character that each byte of UTF-8 text belongs to."""
+    kinds = _KINDS[data]
+    lead = np.flatnonzero(data[:-1] == 0xC3)  # À to ÿ, of which × and ÷ are no letters
+    lead = lead[(data[lead + 1] != 0x97) & (data[lead + 1] != 0xB7)]
+    kinds[lead] = kinds[lead + 1] = _A_LETTER
+    for first in {space[0] for space in _WIDE_SPACES}:
+        lead = np.flatnonzero(data == first)
+        for space in (s for s in _WIDE_SPACES if s[0] == first and len(lead)):
+            at = lead[lead <= len(data) - len(space)]
+            at = at[reduce(np.logical_and, [data[at + i] == byte for i, byte in enumerate(space)])]
+            for i in range(len(space)):
+                kinds[at + i] = _WHITE
+    return kinds
+
+
 class CachedEncoder:
-    """Token ids of whole texts as little-endian unsigned 32-bit bytes.
-
-    Byte-level and word-level BPE split a text into words before merging, and
-    no such word spans a single space between two other characters unless it
-    begins with that space.  So a text is cut there, each distinct piece is
-    looked up, and the pieces' ids are joined.  New pieces are cut once more
-    where a word meets a punctuation mark or a line break, which no such word
-    spans either, and only parts not seen before are encoded.  Plain words, most
-    of these parts, go straight to the tokenizer's BPE model.
+    """Token ids of whole texts.
+
+    Byte-level and word-level BPE split a text into words before merging.  No
+    such word spans a single space between two other characters unless it
+    begins with that space, nor the border between letters, digits and
+    punctuation marks or a single line break.  So texts are cut there, each
+    distinct part is looked up once for all of them, and the parts' ids are
+    joined.  Only parts not seen before are encoded.  Plain words, most of
+    these, go straight to the tokenizer's BPE model.
     """
 
     def __init__(self, path: str):
@@ -38,7 +83,6 @@ class CachedEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.special_texts = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.pieces: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
         # What the model is given for each letter of a plain word, and for the space before it.
         letters = filter(re.compile(f"[{_LETTER}]").match, map(chr, range(256)))
@@ -56,61 +100,78 @@ class CachedEncoder:
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [struct.pack(f"<{len(e)}I", *e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, new: list[str]) -> None:
-        cut = [[piece] if _WORD(piece) else _BORDER.split(piece) for piece in new]
-        unseen = set().union(*cut).difference(self.parts)
-        words = [part for part in unseen if _WORD(part)]
-        self.parts.update(zip(words, self._encode_words(words)))
-        unseen = list(unseen.difference(words))
-        for i in range(0, len(unseen), 2000):
-            self.parts.update(zip(unseen[i : i + 2000], self._encode(unseen[i : i + 2000])))
-        find = self.parts.__getitem__
-        self.pieces.update((piece, find(parts[0]) if len(parts) == 1 else b"".join(map(find, parts))) for piece, parts in zip(new, cut))
-
-    def _ids(self, pieces: list[str]) -> list[bytes]:
-        new = set(pieces).difference(self.pieces)
-        if new:
-            self._learn(list(new))
-        return list(map(self.pieces.__getitem__, pieces))
-
-    def _encode_plain(self, texts: list[str]) -> list[bytes]:
-        """Ids of texts whose every space stands alone: each distinct piece is looked up once for all of them."""
-        cut = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
-        offsets = cut.offsets.to_numpy()
-        words = cut.flatten().dictionary_encode()
-        which = words.indices.to_numpy().astype("i8")
-        which[offsets[:-1]] = len(words.dictionary) + np.arange(len(texts))  # a text's first piece has no space before it
-        found = self._ids([" " + w for w in words.dictionary.to_pylist()] + [t.split(" ", 1)[0] for t in texts])
+    def _ids(self, parts: list[str]) -> list[bytes]:
+        """Ids of each of some distinct parts."""
+        if len(self.parts) > CACHE_PARTS:
+            self.parts.clear()
+        found = list(map(self.parts.get, parts))
+        words, others = [], []
+        for i, ids in enumerate(found):
+            if ids is None:
+                (words if _WORD(parts[i]) else others).append(i)
+        for places, encode in ((words, self._encode_words), (others, self._encode)):
+            for at in range(0, len(places), 2000):
+                some = places[at : at + 2000]
+                for i, ids in zip(some, encode([parts[i] for i in some])):
+                    found[i] = ids
+                    if len(parts[i]) <= CACHED_LENGTH:
+                        self.parts[parts[i]] = ids
+        return found
+
+    def _part_starts(self, texts: pa.LargeStringArray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where the parts of all texts start in their joined bytes.
+
+        Every text starts a part, so the end of the text before it only decides whether
+        one white space at a text's edge is a part of its own, which its ids don't depend on.
+        """
+        kinds = np.pad(_kinds(data), 1, constant_values=_WHITE).astype("u2")
+        cuts = _CUTS[kinds[:-2] * 64 + kinds[1:-1] * 8 + kinds[2:]]
+        starts = (cuts & 1).astype(bool)
+        starts[1:] |= cuts[:-1] > 1
+        for special in self.special_texts:  # may stand for a token anywhere, so these texts stay whole
+            for i in np.flatnonzero(pc.match_substring(texts, special).to_numpy(zero_copy_only=False)):
+                starts[offsets[i] : offsets[i + 1]] = False
+        starts[offsets[:-1][np.diff(offsets) > 0]] = True
+        return np.flatnonzero(starts)
+
+    def token_ids(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and where each text's begin in it, followed by the array's length.
+
+        A null text counts as empty.  ``end_id``, if given, closes every text.
+        """
+        texts = pa.concat_arrays([pc.fill_null(texts.cast(pa.large_string()), "")])
+        _, ends, data = texts.buffers()
+        offsets = np.frombuffer(ends, "i8")[texts.offset : texts.offset + len(texts) + 1]
+        data = np.frombuffer(data or b"", "u1")[offsets[0] : offsets[-1]]
+        offsets = offsets - offsets[0]
+        starts = self._part_starts(texts, data, offsets) if len(data) else np.zeros(0, "i8")
+        bounds = pa.py_buffer(np.append(starts, len(data)))
+        parts = pa.LargeStringArray.from_buffers(len(starts), bounds, pa.py_buffer(data)).dictionary_encode()
+        found = self._ids(parts.dictionary.to_numpy(zero_copy_only=False).tolist())
+        which, first = parts.indices.to_numpy(), np.searchsorted(starts, offsets)
+        if end_id is not None:
+            which = np.insert(which, first[1:], len(found))
+            found.append(struct.pack("<I", end_id))
+            first = first + np.arange(len(first))
         ids = np.frombuffer(b"".join(found), "<u4")
-        lengths = np.array([len(f) // 4 for f in found])
-        first, n = (np.cumsum(lengths) - lengths)[which], lengths[which]
-        ends = np.cumsum(n)
-        data = ids[np.repeat(first - ends + n, n) + np.arange(ends[-1])]
-        at = np.concatenate([[0], ends[offsets[1:] - 1]])
-        return [data[a:b].tobytes() for a, b in zip(at[:-1], at[1:])]
+        sizes = np.fromiter(map(len, found), "i8", len(found)) // 4
+        n = sizes[which]
+        ends = np.append(0, np.cumsum(n))
+        from_ids = np.repeat((np.cumsum(sizes) - sizes)[which] - ends[:-1], n) + np.arange(ends[-1])
+        return ids[from_ids], ends[first]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        out: list[bytes] = [b""] * len(texts)
-        whole, spaced, plain = [], [], []
-        for i, text in enumerate(texts):
-            kind = whole if any(s in text for s in self.special_texts) else spaced if any(pair in text for pair in _MORE_SPACE) else plain
-            kind.append(i)
-        for i, ids in zip(whole, self._encode([texts[i] for i in whole]) if whole else ()):
-            out[i] = ids
-        for group, size in ((spaced, 64), (plain, 500)):
-            for at in range(0, len(group), size):
-                for cache in (self.pieces, self.parts):
-                    if len(cache) > CACHE_PIECES:
-                        cache.clear()
-                some = group[at : at + size]
-                if group is plain:
-                    encoded = self._encode_plain([texts[i] for i in some])
-                else:
-                    cut = [_SINGLE_SPACE.split(texts[i]) for i in some]
-                    encoded = [b"".join(self._ids([parts[0], *[" " + p for p in parts[1:]]])) for parts in cut]
-                for i, ids in zip(some, encoded):
-                    out[i] = ids
-        return out
+        """Each text's ids as little-endian unsigned 32-bit bytes."""
+        ids, offsets = self.token_ids(pa.array(texts, pa.large_string()))
+        return [ids[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
+
+
+def text_slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices of whole rows that are small enough to encode the texts in ``column`` together."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy()
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype="i8") // SLICE_BYTES, prepend=-1))
+    for at, end in zip(starts, np.append(starts[1:], batch.num_rows)):
+        yield batch.slice(at, end - at)
 
 
 def encoder(path: str) -> CachedEncoder:

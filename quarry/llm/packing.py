@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.llm.encoding import encoder
+from quarry.llm.encoding import encoder, text_slices
 from quarry.llm.staging import small_batches, staged
 
 CAPACITY = 2048
@@ -30,19 +30,19 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
     document before it), ``length`` and ``ids``, the token ids as little-endian
     unsigned 32-bit integers.  A null or empty text is its end token alone.
     """
-    end = np.array([end_id], "<u4").tobytes()
     schema = T.StructType([T.StructField("doc_id", docs.schema[id_col].dataType), *T._parse_datatype_string("piece int, start long, length long, ids binary").fields])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                encoded = [ids + end for ids in encoder(tokenizer_path).encode([t or "" for t in part.column(1).to_pylist()])]
-                rows = [(i, n, ids[first : first + 4 * capacity]) for i, ids in enumerate(encoded) for n, first in enumerate(range(0, len(ids), 4 * capacity))]
-                index, piece, data = zip(*rows)
-                piece = np.array(piece, "i4")
+            for part in text_slices(batch, 1):
+                ids, starts = encoder(tokenizer_path).token_ids(part.column(1), end_id)
+                pieces = -(np.diff(starts) // -capacity)  # rounded up
+                doc = np.repeat(np.arange(part.num_rows), pieces)
+                piece = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                bounds = np.append(starts[doc] + piece * capacity, starts[-1])
+                data = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(doc), [None, pa.py_buffer(4 * bounds), pa.py_buffer(ids)])
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(index)), pa.array(piece), pa.array(piece.astype("i8") * capacity), pa.array([len(x) // 4 for x in data], pa.int64()), pa.array(data, pa.binary())],
+                    [part.column(0).take(pa.array(doc)), pa.array(piece.astype("i4")), pa.array(piece * capacity), pa.array(np.diff(bounds)), data.cast(pa.binary())],
                     names=["doc_id", "piece", "start", "length", "ids"],
                 )
 
