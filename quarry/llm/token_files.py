@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.llm.encoding import encoder
+from quarry.llm.encoding import encoder, text_slices
 from quarry.llm.staging import small_batches
 
 ROW_GROUP_BYTES = 16 << 20
@@ -30,17 +30,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     Every document ends with ``end_id``; a null or empty text is that token
     alone.  Null ids come first; rows that repeat an id stand side by side.
     """
-    end = np.array([end_id], "<u4").tobytes()
     schema = T.StructType([T.StructField("doc_id", docs.schema[id_col].dataType), *T._parse_datatype_string("n_tokens int, tokens array<int>").fields])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                data = [ids + end for ids in encoder(tokenizer_path).encode([t or "" for t in part.column(1).to_pylist()])]
-                lengths = np.array([len(ids) // 4 for ids in data], "i4")
-                offsets = np.concatenate([[0], np.cumsum(lengths)]).astype("i4")
-                tokens = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(data), "<i4")))
+            for part in text_slices(batch, 1):
+                ids, starts = encoder(tokenizer_path).token_ids(part.column(1), end_id)
+                lengths = np.diff(starts).astype("i4")
+                tokens = pa.ListArray.from_arrays(pa.array(starts.astype("i4")), pa.array(ids.view("<i4")))
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(lengths), tokens], names=["doc_id", "n_tokens", "tokens"])
 
     with small_batches(docs.sparkSession):
